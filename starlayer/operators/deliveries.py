@@ -53,3 +53,22 @@ def distinct_items(items: DataFrame, rentals: DataFrame | None = None) -> DataFr
 def film_of_items(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     """Attach each item's film (``idfilm`` of its copy); items without a copy vanish."""
     return pairs.join(copies.select("idnosnik", "idfilm").where(F.col("idfilm").isNotNull()), "idnosnik")
+
+
+def landing_batches(df: DataFrame, order: str = "file_time", parts: int = 3) -> list[DataFrame]:
+    """``df`` split into ``parts`` consecutive ranges of ``order`` (landing order).
+
+    Cut points are exact quantiles of ``order``; every row lands in exactly one
+    batch, and equal values never straddle two batches.
+    """
+    cuts = df.select(F.col(order).cast("double").alias("o")).approxQuantile("o", [i / parts for i in range(1, parts)], 0.0)
+    bounds = [None, *sorted(set(cuts)), None]
+    batches = []
+    for low, high in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (F.col(order).cast("double") > low)
+        if high is not None:
+            cond = cond & (F.col(order).cast("double") <= high)
+        batches.append(df.where(cond))
+    return batches
