@@ -61,6 +61,8 @@ def landing_batches(df: DataFrame, order: str = "file_time", parts: int = 3) ->
     Cut points are exact quantiles of ``order``; every row lands in exactly one
     batch, and equal values never straddle two batches.
     """
+    if parts <= 1:
+        return [df]
     cuts = df.select(F.col(order).cast("double").alias("o")).approxQuantile("o", [i / parts for i in range(1, parts)], 0.0)
     bounds = [None, *sorted(set(cuts)), None]
     batches = []
