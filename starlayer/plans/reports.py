@@ -373,3 +373,31 @@ def landing_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min("file_time").alias("file_time"), F.count(F.lit(1)).alias("rows"))
     )
+
+
+def client_bands(clients: DataFrame) -> DataFrame:
+    """Distinct (idklient, gender, age_band) over every row of each client."""
+    gender = F.upper(F.trim(F.col("plec")))
+    age = parse_whole_number(F.col("wiek"))
+    low = (F.floor(age / 10) * 10).cast("bigint")
+    band = F.when(age.isNotNull(), F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string")))
+    return clients.select(
+        "idklient",
+        F.when(gender.isin("K", "M"), gender).otherwise("unknown").alias("gender"),
+        F.coalesce(band, F.lit("unknown")).alias("age_band"),
+    ).distinct()
+
+
+def rentals_by_gender_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Rented items by client gender and ten-year age band of the rental's client."""
+    per_client = (
+        _items_per_rental(spark, folder)
+        .join(_current(spark, folder).select("idwypo", "idklient").where(F.col("idklient").isNotNull()), "idwypo")
+        .groupBy("idklient")
+        .agg(F.sum("n_items").alias("items"))
+    )
+    return (
+        per_client.join(client_bands(read_export(spark, folder, "etlkli")), "idklient")
+        .groupBy("gender", "age_band")
+        .agg(F.sum("items").alias("items"))
+    )

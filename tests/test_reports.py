@@ -30,6 +30,7 @@ REPORTS = {
     "client_cohorts": reports.client_cohorts,
     "landing_file_inventory": reports.landing_file_inventory,
     "dedupe_root_rows": gold.dedupe_root_rows,
+    "rentals_by_gender_age": reports.rentals_by_gender_age,
 }
 
 
