@@ -58,12 +58,13 @@ def film_of_items(pairs: DataFrame, copies: DataFrame) -> DataFrame:
 def landing_batches(df: DataFrame, order: str = "file_time", parts: int = 3) -> list[DataFrame]:
     """``df`` split into ``parts`` consecutive ranges of ``order`` (landing order).
 
-    Cut points are exact quantiles of ``order``; every row lands in exactly one
-    batch, and equal values never straddle two batches.
+    Cut points are approximate quantiles of ``order`` (a mergeable summary, not
+    a sort); every row lands in exactly one batch, and equal values never
+    straddle two batches.
     """
     if parts <= 1:
         return [df]
-    cuts = df.select(F.col(order).cast("double").alias("o")).approxQuantile("o", [i / parts for i in range(1, parts)], 0.0)
+    cuts = df.select(F.col(order).cast("double").alias("o")).approxQuantile("o", [i / parts for i in range(1, parts)], 0.001)
     bounds = [None, *sorted(set(cuts)), None]
     batches = []
     for low, high in zip(bounds[:-1], bounds[1:]):

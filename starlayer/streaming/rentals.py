@@ -3,8 +3,9 @@ dedupe, upserts into the current-rentals table and validation routing.
 
 None of these drops late rows: there is no watermark, so windows stay open
 until the stream ends and state holds one entry per key (rental, or rental and
-day).  Results that aggregate that state are rebuilt and overwritten per
-micro-batch, which makes a retried batch harmless.
+day).  Counting streams write one partial aggregate per micro-batch, keyed by
+batch id, so the work per batch follows the batch size and a retried batch
+replaces its own partial; readers sum the partials.
 """
 
 from __future__ import annotations
@@ -34,13 +35,18 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _overwrite_each_batch(stream: DataFrame, table: str, checkpoint: str, finish) -> StreamingQuery:
+def _partials_per_batch(stream: DataFrame, table: str, checkpoint: str, partial) -> StreamingQuery:
+    """Append each micro-batch's partial aggregate to ``table`` under its batch id.
+
+    A retried batch replaces its own partition; readers sum the partials.
+    """
+    spark = stream.sparkSession
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").format("parquet").saveAsTable(table)
+        write_batch_partition(spark, partial(batch).withColumn("batch_id", F.lit(batch_id)), table)
 
     return _run(
-        stream.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        stream.writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -50,40 +56,68 @@ def _overwrite_each_batch(stream: DataFrame, table: str, checkpoint: str, finish
 def daily_rentals(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Distinct rentals per valid rental date, late rows included.
 
-    State is one row per (date, rental); each batch sums it per date.
+    A streaming dropDuplicates on (date, rental) keeps one state entry per
+    pair and passes on first sightings only; each micro-batch counts those per
+    date into a partial keyed by batch id.  Work per batch is proportional to
+    the batch, not to the state.  Read the result with :func:`daily_rentals_result`.
     """
-    dated = stream.select(parse_date(F.col("dataw")).alias("rental_date"), "idwypo").where(
-        F.col("rental_date").isNotNull()
+    firsts = (
+        stream.select(parse_date(F.col("dataw")).alias("rental_date"), "idwypo")
+        .where(F.col("rental_date").isNotNull())
+        .dropDuplicates(["rental_date", "idwypo"])
     )
-    pairs = dated.groupBy("rental_date", "idwypo").count()
-    return _overwrite_each_batch(
-        pairs, table, checkpoint, lambda b: b.groupBy("rental_date").agg(F.count(F.lit(1)).alias("rentals"))
+    return _partials_per_batch(
+        firsts, table, checkpoint, lambda b: b.groupBy("rental_date").agg(F.count(F.lit(1)).alias("rentals"))
     )
 
 
+def daily_rentals_result(spark: SparkSession, table: str) -> DataFrame:
+    return spark.table(table).groupBy("rental_date").agg(F.sum("rentals").alias("rentals"))
+
+
+def _suffixed(table: str, suffix: str) -> str:
+    """``table`` with ``suffix`` added to its last name part, quoted or not."""
+    return f"{table[:-1]}{suffix}`" if table.endswith("`") else f"{table}{suffix}"
+
+
 def utc_day(ts) -> "F.Column":
     """Calendar day (UTC) of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int"))
 
 
-def landing_day_windows(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def landing_day_windows(stream: DataFrame, table: str, checkpoint: str) -> list[StreamingQuery]:
     """Per UTC day of landing: rows, distinct rentals and rows more than a day late.
 
-    State is one row per (window, rental) with its row and late-row counts;
-    each batch sums it per window.
+    Two streams feed partials keyed by batch id: one counts every row (and late
+    rows) per window, the other counts first sightings of (window, rental) after
+    a streaming dropDuplicates.  Windows stay open until the stream ends.  Read
+    the result with :func:`landing_day_windows_result`.
     """
     windowed = stream.withColumn("w", F.window("file_time", "1 day"))
     late = F.coalesce(F.datediff(utc_day(F.col("w.start")), parse_date(F.col("dataw"))) > 1, F.lit(False))
-    per_rental = windowed.groupBy("w", "idwypo").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(late.cast("long")).alias("late_n")
+    counted = _partials_per_batch(
+        windowed.select("w", late.alias("late")),
+        _suffixed(table, "_rows"),
+        f"{checkpoint}_rows",
+        lambda b: b.groupBy("w").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("late").cast("long")).alias("late_rows")),
+    )
+    firsts = windowed.select("w", "idwypo").dropDuplicates(["w", "idwypo"])
+    distinct = _partials_per_batch(
+        firsts, _suffixed(table, "_rentals"), f"{checkpoint}_rentals", lambda b: b.groupBy("w").agg(F.count(F.lit(1)).alias("rentals"))
+    )
+    return [counted, distinct]
+
+
+def landing_day_windows_result(spark: SparkSession, table: str) -> DataFrame:
+    rows = spark.table(_suffixed(table, "_rows")).groupBy("w").agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
+    rentals = spark.table(_suffixed(table, "_rentals")).groupBy("w").agg(F.sum("rentals").alias("rentals"))
+    return rows.join(rentals, "w", "left").select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "rows",
+        F.coalesce(F.col("rentals"), F.lit(0)).alias("rentals"),
+        "late_rows",
     )
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("w").agg(
-            F.sum("n").alias("rows"), F.count(F.lit(1)).alias("rentals"), F.sum("late_n").alias("late_rows")
-        ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows", "rentals", "late_rows")
-
-    return _overwrite_each_batch(per_rental, table, checkpoint, finish)
 
 
 def _first_seen(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
