@@ -132,3 +132,15 @@ def test_code_page_reader(spark):
     assert rows == [("007", "Żółć"), ("2", None), ("3", None), ("4", None), ("5", "x"), ("6", "a, b"), ("7", " pad ")]
     raw = read_csv_raw(spark, folder, width=3).collect()
     assert raw[0]["_c0"] == "id" and raw[0]["file_name"] == "t.csv" and len(raw) == 8
+
+
+def test_landed_file_lines(spark):
+    from starlayer.sources.csv import landed_file_lines
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(os.path.join(folder, "2021", "03"))
+    for name, body in (("2021/03/a.csv", "h\n1\n2\n"), ("b.csv", "h\n"), ("empty.csv", ""), (".hidden.csv", "h\n1\n")):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
+    got = {p.rsplit("/", 1)[-1]: n for p, n in landed_file_lines(spark, folder).collect()}
+    assert got == {"a.csv": 3, "b.csv": 1}
