@@ -26,6 +26,11 @@ def test_upsert_replay_changes_nothing(spark, sample_dir):
     assert sorted(first) == sorted(again)
 
 
+def test_export_counts_match_sql(spark, odd_dir):
+    sql = resources.files("starlayer.plans").joinpath("fact_orders_partitioned_export.sql").read_text()
+    assert_same_rows(rows_of(current.fact_orders_partitioned_export(spark, odd_dir)), duck(sql, odd_dir))
+
+
 def test_export_replaces_only_written_months(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="export-test-"), "out")
     schema = "rental_id string, rentals_rental_date string"
