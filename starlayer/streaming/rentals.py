@@ -10,14 +10,11 @@ replaces its own partial; readers sum the partials.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starlayer.functions.parse import parse_date
 from starlayer.operators.deliveries import latest_delivery
@@ -120,33 +117,44 @@ def landing_day_windows_result(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def _first_seen(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    batch = pd.concat(list(rows), ignore_index=True)
-    first = batch.sort_values(["file_time", "file_name"], kind="stable").head(1)
-    state.update((True,))
-    yield first
-
-
 def first_seen_rentals(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Emit each rental id once, as first delivered (smallest file_time, then file_name).
 
-    Seen ids are kept in checkpointed state; within a micro-batch the earliest
-    delivery wins.  Output is appended through the exactly-once file sink.
+    A streaming aggregate keeps, per id, the smallest delivery seen so far and
+    the timestamps of the micro-batches that first and last touched it.  In
+    update mode each batch sees the ids it touched; an id is new exactly when
+    both timestamps are this batch's.  New rows are written under their batch
+    id, so a retried batch replaces its own output.  State is one row per id in
+    the checkpointed state store; no Python runs.
     """
-    schema = stream.select(*RENTAL_COLUMNS).schema
-    emitted = stream.select(*RENTAL_COLUMNS).groupBy("idwypo").applyInPandasWithState(
-        _first_seen, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    spark = stream.sparkSession
+    rows = stream.select(*RENTAL_COLUMNS).withColumn("__batch_ts", F.current_timestamp())
+    others = [c for c in RENTAL_COLUMNS if c != "idwypo"]
+    firsts = rows.groupBy("idwypo").agg(
+        F.min_by(F.struct(*others), F.struct("file_time", "file_name")).alias("__row"),
+        F.min("__batch_ts").alias("__first"),
+        F.max("__batch_ts").alias("__last"),
     )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("__first") == F.col("__last")).select(
+            "idwypo", *[F.col(f"__row.{c}").alias(c) for c in others]
+        )
+        write_batch_partition(spark, new.withColumn("batch_id", F.lit(batch_id)), table)
+
     return _run(
-        emitted.writeStream.outputMode("append")
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .toTable(table)
+        .start()
     )
 
 
+def first_seen_result(spark: SparkSession, table: str) -> DataFrame:
+    return spark.table(table).select(*RENTAL_COLUMNS)
+
+
 @contextmanager
 def _dynamic_overwrite(spark: SparkSession):
     key = "spark.sql.sources.partitionOverwriteMode"
