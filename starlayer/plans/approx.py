@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starlayer.functions.parse import parse_amount
 from starlayer.functions.sketch import distinct_estimate
 from starlayer.operators.deliveries import distinct_items, latest_delivery
-from starlayer.plans.reports import _copies, _film_titles, items_per_film
+from starlayer.plans.reports import copy_films, film_titles, items_per_film
 from starlayer.sources.exports import read_export
 
 # Quantiles reported for rental amounts.
@@ -34,12 +34,12 @@ def approx_distinct_clients_by_title(spark: SparkSession, folder: str, lg_k: int
         .distinct()
     )
     client_films = (
-        client_carriers.join(_copies(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
+        client_carriers.join(copy_films(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
         .select("idklient", "idfilm")
         .distinct()
     )
     return (
-        client_films.join(_film_titles(spark, folder), "idfilm")
+        client_films.join(film_titles(spark, folder), "idfilm")
         .groupBy("title")
         .agg(distinct_estimate(F.col("idklient"), lg_k).alias("clients"))
     )
@@ -69,8 +69,8 @@ def approx_heavy_hitter_titles(
     The sample only finds the heavy titles; the counts reported are exact.
     """
     items = distinct_items(read_export(spark, folder, "etlwypo_nos"), read_export(spark, folder, "etlwypo"))
-    copies = _copies(spark, folder)
-    titles = _film_titles(spark, folder)
+    copies = copy_films(spark, folder)
+    titles = film_titles(spark, folder)
     total = items.count()
     fraction = min(1.0, sample_size / total) if total else 1.0
     sampled = items.where(F.rand(seed) < fraction) if fraction < 1.0 else items

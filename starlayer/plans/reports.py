@@ -36,12 +36,14 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return latest_delivery(read_export(spark, folder, "etlwypo"))
 
 
-def _film_titles(spark: SparkSession, folder: str) -> DataFrame:
+def film_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (idfilm, title): every export row's title with Polish letters folded."""
     films = read_export(spark, folder, "etlfilmy")
     return films.select("idfilm", fold_polish("tytul").alias("title")).where(F.col("title").isNotNull()).distinct()
 
 
-def _copies(spark: SparkSession, folder: str) -> DataFrame:
+def copy_films(spark: SparkSession, folder: str) -> DataFrame:
+    """(idnosnik, idfilm) of every physical copy."""
     return read_export(spark, folder, "etlnosniki").select("idnosnik", "idfilm")
 
 
@@ -56,7 +58,7 @@ def items_per_film(items: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def _items_per_film(spark: SparkSession, folder: str) -> DataFrame:
-    return items_per_film(_items(spark, folder), _copies(spark, folder))
+    return items_per_film(_items(spark, folder), copy_films(spark, folder))
 
 
 def _items_per_rental(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,11 +179,11 @@ def rental_duration_by_title(spark: SparkSession, folder: str) -> DataFrame:
     rental_films = (
         _items(spark, folder, rental_present=False)
         .join(valid.select("idwypo"), "idwypo", "left_semi")
-        .join(_copies(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
+        .join(copy_films(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
         .select("idwypo", "idfilm")
         .distinct()
     )
-    rental_titles = rental_films.join(_film_titles(spark, folder), "idfilm").select("idwypo", "title").distinct()
+    rental_titles = rental_films.join(film_titles(spark, folder), "idfilm").select("idwypo", "title").distinct()
     return (
         rental_titles.join(valid, "idwypo")
         .groupBy("title")
@@ -197,7 +199,7 @@ def top_titles_per_genre(spark: SparkSession, folder: str, k: int = 10) -> DataF
         .select("idfilm", "idrodzaj")
         .join(genres.select("idrodzaj"), "idrodzaj", "left_semi")
     )
-    genre_titles = film_genres.join(_film_titles(spark, folder), "idfilm").distinct()
+    genre_titles = film_genres.join(film_titles(spark, folder), "idfilm").distinct()
     counts = (
         genre_titles.join(_items_per_film(spark, folder), "idfilm")
         .groupBy("idrodzaj", "title")
@@ -227,12 +229,12 @@ def monthly_top_titles(spark: SparkSession, folder: str, k: int = 5) -> DataFram
         .agg(F.count(F.lit(1)).alias("n"))
     )
     per_film = (
-        per_carrier.join(_copies(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
+        per_carrier.join(copy_films(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
         .groupBy("month", "idfilm")
         .agg(F.sum("n").alias("n"))
     )
     counts = (
-        per_film.join(_film_titles(spark, folder), "idfilm").groupBy("month", "title").agg(F.sum("n").alias("items"))
+        per_film.join(film_titles(spark, folder), "idfilm").groupBy("month", "title").agg(F.sum("n").alias("items"))
     )
     top = top_per_group(counts, ["month"], [F.col("items").desc(), F.col("title").asc()], k)
     return top.select("month", F.col("rank").cast("int").alias("rank"), "title", "items")
@@ -251,7 +253,7 @@ def copy_utilization(spark: SparkSession, folder: str) -> DataFrame:
 
 def never_rented_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Films none of whose copies was ever rented, with their number of copies."""
-    copies = _copies(spark, folder)
+    copies = copy_films(spark, folder)
     rented_films = (
         _items(spark, folder).select("idnosnik").distinct().join(copies, "idnosnik").select("idfilm").distinct()
     )
@@ -271,7 +273,7 @@ def repeat_rentals(spark: SparkSession, folder: str) -> DataFrame:
     clients = _current(spark, folder).select("idwypo", "idklient").where(F.col("idklient").isNotNull())
     rental_films = (
         _items(spark, folder, rental_present=False)
-        .join(_copies(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
+        .join(copy_films(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
         .select("idwypo", "idfilm")
         .distinct()
     )

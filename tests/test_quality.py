@@ -79,7 +79,7 @@ def test_heavy_hitters_are_the_top_titles(spark, odd_dir):
             .distinct().join(spark.read.parquet(f"{odd_dir}/etlwypo.parquet").select("idwypo"), "idwypo", "left_semi"),
             spark.read.parquet(f"{odd_dir}/etlnosniki.parquet").select("idnosnik", "idfilm"),
         )
-        .join(reports._film_titles(spark, odd_dir), "idfilm")
+        .join(reports.film_titles(spark, odd_dir), "idfilm")
         .groupBy("title")
         .agg(F.sum("items"))
     )
