@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: text folding, set rendering, parsing."""
 
-from starlayer.functions.parse import parse_amount, parse_date, parse_whole_number, strict_amount
+from starlayer.functions.parse import parse_amount, parse_date, parse_whole_number, strict_amount, utc_day
 from starlayer.functions.text import (
     ASCII_LETTERS,
     POLISH_LETTERS,
@@ -27,4 +27,5 @@ __all__ = [
     "render_set",
     "squash_spaces",
     "strict_amount",
+    "utc_day",
 ]

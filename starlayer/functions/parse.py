@@ -43,3 +43,11 @@ def parse_whole_number(col: Column, low: int | None = None, high: int | None = N
     if high is not None:
         value = F.when(value <= high, value)
     return value
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def utc_day(ts: Column) -> Column:
+    """Calendar day (UTC) of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.functions.parse import parse_amount, parse_date, parse_whole_number
+from starlayer.functions.parse import parse_amount, parse_date, parse_whole_number, utc_day
 from starlayer.functions.text import fold_polish, nfc
 from starlayer.operators.deliveries import distinct_items, first_delivery, latest_delivery
 from starlayer.operators.ranking import top_per_group
@@ -320,8 +320,7 @@ def items_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals bucketed by days from the rental date to the landing of the first delivery."""
     first = first_delivery(read_export(spark, folder, "etlwypo"))
-    landed = F.date_from_unix_date(F.floor(F.unix_micros(F.col("file_time")) / F.lit(86_400_000_000)).cast("int"))
-    delay = F.datediff(landed, parse_date(F.col("dataw")))
+    delay = F.datediff(utc_day(F.col("file_time")), parse_date(F.col("dataw")))
     bucket = (
         F.when(delay.isNull(), "unknown")
         .when(delay <= 0, "0")

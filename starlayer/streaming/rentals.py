@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starlayer.functions.parse import parse_date
+from starlayer.functions.parse import parse_date, utc_day
 from starlayer.operators.deliveries import latest_delivery
 from starlayer.plans.model import conform
 from starlayer.plans.quality import summarize_reasons, tag_rentals
@@ -24,7 +24,6 @@ from starlayer.session import ensure_checkpoint_dir
 from starlayer.sources.lakehouse import Lakehouse
 
 RENTAL_COLUMNS = ("idwypo", "idklient", "dataw", "dataz", "ile_nosnikow", "kwota", "file_name", "file_time")
-DAY_MICROS = 86_400_000_000
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -77,11 +76,6 @@ def _suffixed(table: str, suffix: str) -> str:
     return f"{table[:-1]}{suffix}`" if table.endswith("`") else f"{table}{suffix}"
 
 
-def utc_day(ts) -> "F.Column":
-    """Calendar day (UTC) of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int"))
-
-
 def landing_day_windows(stream: DataFrame, table: str, checkpoint: str) -> list[StreamingQuery]:
     """Per UTC day of landing: rows, distinct rentals and rows more than a day late.
 
