@@ -26,6 +26,12 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: s
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Set roll-ups use collect_set, an object aggregate that by default turns
+        # to sorting after 128 keys per task; a larger hash map is cheaper.
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "100000")
+        # A local file system lists folders faster on the driver than through a
+        # Spark job per directory level (keep the default on object stores).
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000000")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

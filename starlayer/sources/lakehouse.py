@@ -9,6 +9,7 @@ one catalog.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,15 @@ class Lakehouse:
         df.write.mode(mode).format("parquet").saveAsTable(self.table(layer, table))
         return self.read(layer, table)
 
+    def write_all(self, layer: str, frames: dict[str, DataFrame], parallel: int = 4) -> None:
+        """Store several independent tables of one layer, ``parallel`` Spark jobs at a
+        time, so small tables do not leave the cluster idle while they commit."""
+        self.create_layer(layer)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(self.write, layer, name, df) for name, df in frames.items()]
+            for future in futures:
+                future.result()
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.table(layer, table))
 
