@@ -161,3 +161,21 @@ def test_prefix_and_dedupe(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/etlwypo_nos.parquet")
     assert p.count() == spark.read.parquet(f"{odd_dir}/etlfilmy.parquet").count()
     assert gold.dedupe_root_rows(spark, odd_dir).count() == raw.distinct().count()
+
+
+def test_request_order_changes_column_order_only(spark, odd_dir):
+    at = dt.datetime(2024, 1, 1)
+    silver = silver_frames(spark, odd_dir, ["etlfilmy", "etlrezyserzy", "etlfil_kra", "etlkraje", "etlfil_rodz", "etlrodzaje"], at=at)
+    names = ["directors", "movie_country", "countries", "movie_genre", "genres"]
+    first = denormalize("movies", silver["movies"], {t: silver[t] for t in names}, RELATIONSHIPS)
+    flipped = denormalize("movies", silver["movies"], {t: silver[t] for t in reversed(names)}, RELATIONSHIPS)
+    assert first.columns != flipped.columns and sorted(first.columns) == sorted(flipped.columns)
+    assert_same_rows(rows_of(first), rows_of(flipped.select(*first.columns)))
+
+
+def test_left_edges_keep_one_row_per_distinct_root_row(spark, odd_dir):
+    silver = silver_frames(spark, odd_dir, ["etlfilmy", "etlrezyserzy", "etlfil_kra", "etlkraje"], at=dt.datetime(2024, 1, 1))
+    out = denormalize(
+        "movies", silver["movies"], {t: silver[t] for t in ["directors", "movie_country", "countries"]}, RELATIONSHIPS
+    )
+    assert out.count() == silver["movies"].distinct().count()
