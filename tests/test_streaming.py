@@ -6,8 +6,6 @@ import os
 import random
 import tempfile
 
-
-
 from starlayer.sources.lakehouse import Lakehouse
 from starlayer.streaming import rentals as rs
 from starlayer.streaming.ingest import append_rows, appended_rows, rewrite_rows
