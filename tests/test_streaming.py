@@ -114,3 +114,24 @@ def test_dropping_a_layer_removes_tables_and_checkpoints(spark):
     assert lk.tables("gold") == ["t"] and dict(tuple(r) for r in lk.inventory("gold").collect()) == {"t": 3}
     lk.drop_layer("gold")
     assert lk.tables("gold") == [] and not os.path.exists(lk.folder("gold"))
+
+
+def test_file_stream_takes_no_column_from_the_path(spark):
+    from starlayer.streaming.ingest import ingest_files, text_schema
+
+    lk = lake(spark, "ingest")
+    lk.create_layer("bronze")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    table, checkpoint = lk.table("bronze", "r"), lk.checkpoint("bronze", "r")
+    schema = text_schema(["idwypo", "kwota"])
+    os.makedirs(os.path.join(landing, "day=1"))
+    with open(os.path.join(landing, "day=1", "x.csv"), "w") as f:
+        f.write("idwypo,kwota\n1,2.00\n")
+    ingest_files(spark, landing, schema, table, checkpoint)
+    with open(os.path.join(landing, "day=1", "y.csv"), "w") as f:
+        f.write("idwypo,kwota\n2,\n")
+    ingest_files(spark, landing, schema, table, checkpoint)
+    ingest_files(spark, landing, schema, table, checkpoint)
+    stored = spark.table(table)
+    assert stored.columns == ["idwypo", "kwota", "loaded_time"]
+    assert sorted(tuple(r)[:2] for r in stored.collect()) == [("1", "2.00"), ("2", None)]
