@@ -59,3 +59,40 @@ def client_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("node").alias("idklient"), F.col("label").alias("cluster_id"), "cluster_size"
     )
+
+
+def rentals_by_household(spark: SparkSession, folder: str) -> DataFrame:
+    """Per household (cluster of linked client ids): its clients, distinct rentals
+    and distinct rented items.
+
+    A rental belongs to every client named by any of its deliveries, so a
+    rental named under two clients of one household counts once.  Households
+    without rentals appear with zeros.
+    """
+    households = client_identity_clusters(spark, folder)
+    rental_clients = (
+        read_export(spark, folder, "etlwypo").select("idwypo", "idklient").where(F.col("idklient").isNotNull()).distinct()
+    )
+    household_rentals = (
+        rental_clients.join(households.select("idklient", "cluster_id"), "idklient").select("cluster_id", "idwypo").distinct()
+    )
+    items = (
+        read_export(spark, folder, "etlwypo_nos")
+        .select("idwypo", "idnosnik")
+        .where(F.col("idnosnik").isNotNull())
+        .distinct()
+        .groupBy("idwypo")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    activity = (
+        household_rentals.join(items, "idwypo", "left")
+        .groupBy("cluster_id")
+        .agg(F.count(F.lit(1)).alias("rentals"), F.coalesce(F.sum("n"), F.lit(0)).alias("items"))
+    )
+    sizes = households.select("cluster_id", "cluster_size").distinct()
+    return sizes.join(activity, "cluster_id", "left").select(
+        "cluster_id",
+        F.col("cluster_size").alias("clients"),
+        F.coalesce(F.col("rentals"), F.lit(0)).alias("rentals"),
+        F.coalesce(F.col("items"), F.lit(0)).alias("items"),
+    )

@@ -113,3 +113,21 @@ def test_recommendations_beat_chance_on_held_out_rentals(spark, sample_dir):
     sample = recommend.movie_recommendations(spark, sample_dir)
     assert sample.columns == ["client_id", "rank", "film_id", "score", "already_rented"]
     assert sample.groupBy("client_id").count().agg(F.max("count")).first()[0] == 10
+
+
+def test_household_activity_equals_per_client_rows(spark, odd_dir):
+    households = {r["idklient"]: (r["cluster_id"], r["cluster_size"]) for r in clients.client_identity_clusters(spark, odd_dir).collect()}
+    rentals = spark.read.parquet(f"{odd_dir}/etlwypo.parquet").select("idwypo", "idklient").where("idklient IS NOT NULL").distinct().collect()
+    items = spark.read.parquet(f"{odd_dir}/etlwypo_nos.parquet").where("idnosnik IS NOT NULL").select("idwypo", "idnosnik").distinct().collect()
+    per_rental = {}
+    for r in items:
+        per_rental[r["idwypo"]] = per_rental.get(r["idwypo"], 0) + 1
+    by_household = {}
+    for r in rentals:
+        if r["idklient"] in households:
+            by_household.setdefault(households[r["idklient"]][0], set()).add(r["idwypo"])
+    expected = []
+    for cid, size in set(households.values()):
+        ids = by_household.get(cid, set())
+        expected.append((cid, size, len(ids), sum(per_rental.get(i, 0) for i in ids)))
+    assert_same_rows(rows_of(clients.rentals_by_household(spark, odd_dir)), expected)
