@@ -18,13 +18,15 @@ from starlayer.functions.text import blank_to_null, fold_polish
 LOAD_TIME = "loaded_time"
 
 
-def stamp_load_time(df: DataFrame, at: _dt.datetime | None = None, column: str = LOAD_TIME) -> DataFrame:
-    """Add ``loaded_time`` (or replace it in place), one value for the whole query.
+def load_time(at: _dt.datetime | None = None) -> Column:
+    """The load-time value: ``at`` if given (tests pin it), else the query's
+    ``current_timestamp()``, one value for the whole query or micro-batch."""
+    return F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
 
-    ``at`` pins the value, which tests use; by default it is the query's
-    ``current_timestamp()``.
-    """
-    value: Column = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+
+def stamp_load_time(df: DataFrame, at: _dt.datetime | None = None, column: str = LOAD_TIME) -> DataFrame:
+    """Add ``loaded_time`` (or replace it in place), one value for the whole query."""
+    value = load_time(at)
     if column in df.columns:
         return df.select(*[value.alias(c) if c == column else F.col(c) for c in df.columns])
     return df.select(*[F.col(c) for c in df.columns], value.alias(column))

@@ -7,8 +7,11 @@ import datetime as _dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from starlayer.operators.conform import LOAD_TIME, as_text, fold_text_columns, rename_columns, stamp_load_time
+from starlayer.functions.text import blank_to_null, fold_polish
+from starlayer.operators.conform import LOAD_TIME, load_time
 from starlayer.operators.denormalize import Relationship, Relationships, denormalize
 from starlayer.sources.exports import SOURCE_TABLES, read_export
 
@@ -107,14 +110,26 @@ def conform(df: DataFrame, source: str, at: _dt.datetime | None = None) -> DataF
     Restamps the load time, folds Polish letters in every text column and
     renames columns to English.  Values become text as a CSV export reads back
     (integers in decimal, empty text NULL); the rental stream's delivery
-    columns are left out.  Row count is unchanged.
+    columns are left out.  Row count is unchanged.  This is the composition of
+    ``fold_text_columns``, ``as_text``, ``stamp_load_time`` and
+    ``rename_columns``, written as one projection so that the driver analyzes
+    a single plan node per table.
     """
     mapping = SILVER_COLUMNS.get(source)
     if mapping is None:
         raise KeyError(f"unknown source table: {source}")
-    wanted = [c for c in df.columns if c.lower() not in DELIVERY_COLUMNS and c != LOAD_TIME]
-    folded = fold_text_columns(df.select(*[f"`{c}`" for c in wanted]))
-    return rename_columns(stamp_load_time(as_text(folded), at), mapping)
+    columns = []
+    for field in df.schema.fields:
+        if field.name.lower() in DELIVERY_COLUMNS or field.name == LOAD_TIME:
+            continue
+        col = F.col(f"`{field.name}`")
+        value = blank_to_null(fold_polish(col)) if isinstance(field.dataType, StringType) else col.cast("string")
+        columns.append(value.alias(mapping.get(field.name.lower(), field.name)))
+    names = [c for c in (mapping.get(f.name.lower(), f.name) for f in df.schema.fields)]
+    clashes = sorted({n for n in names if names.count(n) > 1})
+    if clashes:
+        raise ValueError(f"renaming would duplicate columns: {', '.join(clashes)}")
+    return df.select(*columns, load_time(at).alias(LOAD_TIME))
 
 
 def silver_frames(
