@@ -30,7 +30,7 @@ def render_set(values: Column, strip_brackets: bool = True) -> Column:
     Sorting is binary (code point) order.  By default every ``[`` and ``]`` is
     deleted afterwards, including brackets that were part of the values.
     """
-    text = F.array_join(F.array_sort(values), ", ")
+    text = F.array_join(F.sort_array(values), ", ")
     if strip_brackets:
         text = F.translate(text, "[]", "")
     return F.coalesce(text, F.lit(""))
