@@ -131,3 +131,9 @@ def test_household_activity_equals_per_client_rows(spark, odd_dir):
         ids = by_household.get(cid, set())
         expected.append((cid, size, len(ids), sum(per_rental.get(i, 0) for i in ids)))
     assert_same_rows(rows_of(clients.rentals_by_household(spark, odd_dir)), expected)
+
+
+def test_households_match_sql(spark, sample_dir, odd_dir):
+    sql = resources.files("starlayer.plans").joinpath("client_identity_clusters.sql").read_text()
+    for folder in (sample_dir, odd_dir):
+        assert_same_rows(rows_of(clients.client_identity_clusters(spark, folder)), duck(sql, folder))
