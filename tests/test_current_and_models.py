@@ -137,3 +137,8 @@ def test_households_match_sql(spark, sample_dir, odd_dir):
     sql = resources.files("starlayer.plans").joinpath("client_identity_clusters.sql").read_text()
     for folder in (sample_dir, odd_dir):
         assert_same_rows(rows_of(clients.client_identity_clusters(spark, folder)), duck(sql, folder))
+
+
+def test_household_activity_matches_sql(spark, odd_dir):
+    sql = resources.files("starlayer.plans").joinpath("rentals_by_household.sql").read_text()
+    assert_same_rows(rows_of(clients.rentals_by_household(spark, odd_dir)), duck(sql, odd_dir))
