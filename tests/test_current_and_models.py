@@ -142,3 +142,11 @@ def test_households_match_sql(spark, sample_dir, odd_dir):
 def test_household_activity_matches_sql(spark, odd_dir):
     sql = resources.files("starlayer.plans").joinpath("rentals_by_household.sql").read_text()
     assert_same_rows(rows_of(clients.rentals_by_household(spark, odd_dir)), duck(sql, odd_dir))
+
+
+def test_silver_layer_counts_match_sql(spark, odd_dir):
+    from starlayer.plans import layers
+
+    for name, fn in (("silver_conform", layers.silver_conform), ("layer_table_inventory", layers.layer_table_inventory)):
+        sql = resources.files("starlayer.plans").joinpath(f"{name}.sql").read_text()
+        assert_same_rows(rows_of(fn(spark, odd_dir)), duck(sql, odd_dir))
