@@ -68,10 +68,13 @@ def approx_heavy_hitter_titles(
     Only the candidates are then counted, over all items, through a semi join.
     The sample only finds the heavy titles; the counts reported are exact.
     """
-    items = distinct_items(read_export(spark, folder, "etlwypo_nos"), read_export(spark, folder, "etlwypo"))
+    raw_items = read_export(spark, folder, "etlwypo_nos")
+    items = distinct_items(raw_items, read_export(spark, folder, "etlwypo"))
     copies = copy_films(spark, folder)
     titles = film_titles(spark, folder)
-    total = items.count()
+    # Raw item lines bound the distinct items from above; Parquet answers the count
+    # from its footers, so sizing the sample costs no pass over the data.
+    total = raw_items.count()
     fraction = min(1.0, sample_size / total) if total else 1.0
     sampled = items.where(F.rand(seed) < fraction) if fraction < 1.0 else items
     per_title = items_per_film(sampled, copies).join(titles, "idfilm").groupBy("title").agg(F.sum("items").alias("n"))
