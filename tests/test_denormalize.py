@@ -4,6 +4,8 @@ join-everything-then-group formulation on the odd sample tables."""
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starlayer.functions.text import render_set
@@ -179,3 +181,28 @@ def test_left_edges_keep_one_row_per_distinct_root_row(spark, odd_dir):
         "movies", silver["movies"], {t: silver[t] for t in ["directors", "movie_country", "countries"]}, RELATIONSHIPS
     )
     assert out.count() == silver["movies"].distinct().count()
+
+
+KEYS = st.sampled_from(["1", "2", "3", "10", None])
+VALUES = st.sampled_from(["a", "b", "[x]", "", None])
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    roots=st.lists(st.tuples(KEYS, VALUES), min_size=1, max_size=6),
+    mids=st.lists(st.tuples(KEYS, KEYS, VALUES), max_size=6),
+    leaves=st.lists(st.tuples(KEYS, VALUES), max_size=5),
+    inner=st.booleans(),
+)
+def test_random_tables_match_chain_then_group(spark, roots, mids, leaves, inner):
+    edges = Relationships(
+        [Relationship("root", "mid", "k"), Relationship("mid", "leaf", "j", "inner" if inner else "left")]
+    )
+    root = spark.createDataFrame(roots, "k string, v string")
+    tables = {
+        "mid": spark.createDataFrame(mids, "k string, j string, w string"),
+        "leaf": spark.createDataFrame(leaves, "j string, u string"),
+    }
+    fast = denormalize("root", root, tables, edges)
+    slow = chain_then_group("root", root, tables, edges)
+    assert_same_rows(rows_of(fast), rows_of(slow))
