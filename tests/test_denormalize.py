@@ -206,3 +206,16 @@ def test_random_tables_match_chain_then_group(spark, roots, mids, leaves, inner)
     fast = denormalize("root", root, tables, edges)
     slow = chain_then_group("root", root, tables, edges)
     assert_same_rows(rows_of(fast), rows_of(slow))
+
+
+def test_error_paths(spark):
+    with pytest.raises(ValueError, match="join type"):
+        Relationship("a", "b", "k", "right")
+    with pytest.raises(ValueError, match="distinct"):
+        join_order("copies", ["movies", "movies"], RELATIONSHIPS)
+    with pytest.raises(ValueError, match="distinct"):
+        join_order("copies", ["copies"], RELATIONSHIPS)
+    copies = frame(spark, ["carrier_id", "movie_id", "movies_title"], [("1", "10", "x")])
+    movies = frame(spark, ["movie_id", "title"], [("10", "t")])
+    with pytest.raises(ValueError, match="movies_title"):
+        denormalize("copies", copies, {"movies": movies}, EDGES)
