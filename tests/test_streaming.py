@@ -135,3 +135,23 @@ def test_file_stream_takes_no_column_from_the_path(spark):
     stored = spark.table(table)
     assert stored.columns == ["idwypo", "kwota", "loaded_time"]
     assert sorted(tuple(r)[:2] for r in stored.collect()) == [("1", "2.00"), ("2", None)]
+
+
+def test_pinned_schema_survives_wider_files(spark):
+    from starlayer.streaming.ingest import ingest_files, pinned_schema
+
+    lk = lake(spark, "pinned")
+    lk.create_layer("bronze")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    table, checkpoint = lk.table("bronze", "r"), lk.checkpoint("bronze", "r")
+    with open(os.path.join(landing, "a.csv"), "w") as f:
+        f.write("idwypo,kwota\n1,2.00\n")
+    first = pinned_schema(spark, landing, f"{checkpoint}_schema")
+    ingest_files(spark, landing, first, table, checkpoint)
+    with open(os.path.join(landing, "b.csv"), "w") as f:
+        f.write("idwypo,kwota,uwagi\n2,3.00,x\n")
+    again = pinned_schema(spark, landing, f"{checkpoint}_schema")
+    assert again == first and again.fieldNames() == ["idwypo", "kwota"]
+    ingest_files(spark, landing, again, table, checkpoint)
+    assert sorted(tuple(r)[:2] for r in spark.table(table).collect()) == [("1", "2.00"), ("2", "3.00")]
+    assert spark.table(table).columns == ["idwypo", "kwota", "loaded_time"]
