@@ -25,15 +25,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm import words
+from starlayer.llm.announce import possible
 
 WINDOW_WORDS = 50
 PREFIX_WORDS = 16
-#: Buckets that announce branching prefixes to every task: at most this many rows are broadcast.
-_BUCKETS = 1 << 20
 
 
 def _leftmost_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -106,10 +105,6 @@ def _nodes(documents: DataFrame, window: int, prefix: int) -> DataFrame:
     return documents.mapInArrow(run, f"id {kind}, start int, prefix long, nodes array<long>")
 
 
-def _bucket(prefix: Column) -> Column:
-    return F.pmod(prefix, F.lit(_BUCKETS)).cast("int").alias("bucket")
-
-
 def repeated_spans(
     documents: DataFrame,
     *,
@@ -143,10 +138,8 @@ def repeated_spans(
         .select("id", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
     )
     branching = prefixes.where("branches")
-    buckets = F.broadcast(branching.select(_bucket(F.col("prefix"))).distinct())
     suffixes = (
-        _nodes(documents, window, prefix_words)
-        .join(buckets, _bucket(F.col("prefix")) == buckets.bucket, "left_semi")
+        possible(_nodes(documents, window, prefix_words), branching, "prefix")
         .join(branching.select("prefix"), "prefix", "left_semi")
         .select("id", "start", F.posexplode("nodes").alias("at", "node"))
     )
