@@ -123,6 +123,11 @@ def split(texts: pa.Array, splitter: Splitter) -> Words:
     return Words(data, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def ranges(splitter: Splitter, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each given range of bytes, equal to that of a word with these bytes."""
+    return _range_sums(splitter.value[data], starts, ends, 0x9E3779B97F4A7C15)
+
+
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` words; runs may cross documents."""
     starts = np.arange(max(0, len(hashes) - size + 1))
