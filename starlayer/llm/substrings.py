@@ -153,7 +153,7 @@ def repeated_spans(
     return single.unionByName(deep)
 
 
-def _expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenated ranges start, start + 1, ... of the given lengths."""
     return np.repeat(starts - np.concatenate([[0], np.cumsum(lengths)])[:-1], lengths) + np.arange(lengths.sum())
 
@@ -182,7 +182,7 @@ def without_repeats(
                 np.add.at(cover, np.minimum(lists.flatten().to_numpy() + shift, len(cover) - 1), step)
             keep = np.cumsum(cover[:-1]) == 0
             starts, lengths = found.starts[keep], found.ends[keep] - found.starts[keep] + 1
-            kept = np.append(found.data, np.uint8(0x20))[_expand(starts, lengths)]
+            kept = np.append(found.data, np.uint8(0x20))[expand(starts, lengths)]
             kept[np.cumsum(lengths) - 1] = 0x20
             count = np.concatenate([[0], np.cumsum(keep)])[found.bounds]
             size = np.concatenate([[0], np.cumsum(lengths)])[count]
