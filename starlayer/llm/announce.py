@@ -22,3 +22,15 @@ def possible(wide: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
     """
     buckets = keys.select(bucket(*key).alias("_bucket")).distinct()
     return wide.join(F.broadcast(buckets), bucket(*key) == F.col("_bucket"), "left_semi")
+
+
+def without(wide: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
+    """Rows of ``wide`` whose ``key`` isn't in ``keys``.
+
+    Only rows whose bucket is announced are shuffled to be compared; the others
+    can't match and pass at once.  Rows with a null key stay.
+    """
+    buckets = F.broadcast(keys.select(bucket(*key).alias("_bucket")).distinct())
+    announced = bucket(*key) == F.col("_bucket")
+    compared = wide.join(buckets, announced, "left_semi").join(keys, list(key), "left_anti")
+    return wide.join(buckets, announced, "left_anti").unionByName(compared.select(*wide.columns))

@@ -34,13 +34,14 @@ from starlayer.llm.substrings import expand
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words encoded as tables and sent to the tasks, at most.
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 16
 #: Characters of a word; longer runs are cut, so that lattices stay small.
 WORD_CHARACTERS = 24
 #: The score of a byte piece: worse than any path through other pieces.
-BYTE_SCORE = -1e7
+BYTE_SCORE = -1e11
 
 _SPACE = "▁"
+_FILTER = 1 << 20  # marks of piece hashes, to look up few of the substrings
 _CLASS = np.zeros(256, np.int8)  # white space and control characters stand alone
 _CLASS[0x21:0x7F] = 2  # punctuation marks run together
 _CLASS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
@@ -48,16 +49,28 @@ _CLASS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80,
 
 @dataclass(frozen=True)
 class Pieces:
-    """Pieces of a model, with a space for its word-start mark, and the 256 byte pieces."""
+    """Pieces of a model, with a space for its word-start mark, and the 256 byte pieces.
+
+    ``hashes`` are those of all pieces, ascending, with their ``numbers`` (ids) and
+    ``weights`` (scores); ``spelling`` has the bytes of every id.
+    """
 
     ids: dict[str, int]
     scores: dict[str, float]
     bytes_: list[int]
     spelling: list[bytes]
+    longest: int
+    hashes: np.ndarray
+    numbers: np.ndarray
+    weights: np.ndarray
+    possible: np.ndarray
 
-    @property
-    def longest(self) -> int:
-        return min(WORD_CHARACTERS + 1, max(map(len, self.ids), default=1))
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are pieces, and where in ``hashes``."""
+        maybe = np.flatnonzero(self.possible[(keys & np.uint64(_FILTER - 1)).astype(int)])
+        at = np.minimum(np.searchsorted(self.hashes, keys[maybe]), len(self.hashes) - 1)
+        found = self.hashes[at] == keys[maybe]
+        return maybe[found], at[found]
 
 
 def read_pieces(model_file: str) -> Pieces:
@@ -74,7 +87,16 @@ def read_pieces(model_file: str) -> Pieces:
         else:
             ids[piece], scores[piece] = i, model.get_score(i)
             spelling.append(piece.encode())
-    return Pieces(ids, scores, by_byte, spelling)
+    longest = min(WORD_CHARACTERS + 1, max(map(len, ids), default=1))
+    texts = [piece.encode() for piece in ids]
+    ends = np.cumsum([len(t) for t in texts])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    hashes = words.ranges(words.AS_WRITTEN, data, ends - [len(t) for t in texts], ends)
+    order = np.argsort(hashes)
+    numbers, weights = np.array(list(ids.values()))[order], np.array(list(scores.values()))[order]
+    possible = np.zeros(_FILTER, bool)
+    possible[(hashes & np.uint64(_FILTER - 1)).astype(int)] = True
+    return Pieces(ids, scores, by_byte, spelling, longest, hashes[order], numbers, weights, possible)
 
 
 def cut_words(texts: pa.Array) -> words.Words:
@@ -99,19 +121,22 @@ def cut_words(texts: pa.Array) -> words.Words:
 
 
 def _frequent(documents: DataFrame, most: int) -> DataFrame:
-    """The most frequent words (hash, word), at most ``most``: those above a count that few enough reach."""
+    """The most frequent words (hash, word), at most ``most``: those above a count that few enough reach.
+
+    A word counts where it recurs within a slice of texts; others aren't frequent.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text", 4 << 20):
             found = cut_words(batch.column("text"))
             hashes, first, count = np.unique(found.hashes, return_index=True, return_counts=True)
+            hashes, first, count = (x[count > 1] for x in (hashes, first, count))
             texts = [found.data[a:b].tobytes() for a, b in zip(found.starts[first], found.ends[first], strict=True)]
             columns = [pa.array(words.signed(hashes)), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(count)]
             yield pa.RecordBatch.from_arrays(columns, ["hash", "word", "n"])
 
     counted = documents.mapInArrow(run, "hash long, word string, n long").groupBy("hash").agg(F.sum("n").alias("n"), F.min("word").alias("word"))
-    # Most words of a corpus occur once or twice; they are never frequent.
-    counted = counted.where("n > 2").checkpoint()
+    counted = counted.checkpoint()
     level = F.floor(F.log2("n") * 4)
     reached, least = 0, None
     for row in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
@@ -146,35 +171,68 @@ def lattice_paths(vocabulary: DataFrame, pieces: Pieces) -> DataFrame:
         in_bytes = F.transform(places, lambda at: F.element_at(by_byte, F.conv(code.substr(at, F.lit(2)), 16, 10).cast("int") + 1))
         return F.when(edge["ids"][0].isNull(), in_bytes).otherwise(edge["ids"])
 
-    def best(paths: Column, end: Column) -> Column:
-        arriving = F.filter("edges", lambda edge: edge["end"] == end)
-        options = F.transform(
-            arriving,
-            lambda edge: F.struct(
-                (paths[edge["start"]]["score"] + edge["score"]).alias("score"),
-                F.concat(paths[edge["start"]]["ids"], spelled(edge)).alias("ids"),
-            ),
+    def extend(paths: Column, edge: Column) -> Column:
+        """Keep the best path to each position; edges come by end, then by start."""
+        before = paths[edge["start"]]
+        score = before["score"] + edge["score"]
+        path = F.array(F.struct(score.alias("score"), F.concat(before["ids"], spelled(edge)).alias("ids")))
+        return (
+            F.when(F.size(paths) == edge["end"], F.concat(paths, path))
+            .when(score > paths[edge["end"]]["score"], F.concat(F.slice(paths, F.lit(1), edge["end"]), path))
+            .otherwise(paths)
         )
-        return F.concat(paths, F.array(F.array_max(options)))
 
     nothing = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    path = F.aggregate(F.sequence(F.lit(1), size), nothing, best, lambda paths: F.element_at(paths, -1)["ids"])
+    path = F.aggregate(F.array_sort("edges"), nothing, extend, lambda paths: F.element_at(paths, -1)["ids"])
     return edges.select("hash", path.alias("ids"))
 
 
-def best_path(word: str, pieces: Pieces) -> list[int]:
-    """The same fold over the lattice of a single word."""
-    paths: list[tuple[float, list[int]]] = [(0.0, [])]
-    for end in range(1, len(word) + 1):
-        options = []
-        for start in range(max(0, end - pieces.longest), end):
-            piece, (score, ids) = word[start:end], paths[start]
-            if piece in pieces.ids:
-                options.append((score + pieces.scores[piece], [*ids, pieces.ids[piece]]))
-            elif end == start + 1:
-                options.append((score + BYTE_SCORE, [*ids, *(pieces.bytes_[b] for b in piece.encode())]))
-        paths.append(max(options))
-    return paths[-1][1]
+def best_paths(found: words.Words, which: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The same fold over the lattices of some words of a slice, all words a position at a time.
+
+    Returns the ids of all words in order, and how many each has.
+    """
+    lead = np.append(np.flatnonzero((found.data & 0xC0) != 0x80), len(found.data))
+    first = np.searchsorted(lead, found.starts[which])
+    size = np.searchsorted(lead, found.ends[which]) - first
+    order = np.argsort(-size, kind="stable")
+    first, size = first[order], size[order]
+    longest = int(size.max(initial=0))
+    score = np.full((longest + 1, len(size)), -np.inf)
+    start, piece = np.zeros((longest + 1, len(size)), np.int32), np.full((longest + 1, len(size)), -1, np.int32)
+    score[0] = 0
+    hashes = words.prefix_sums(words.AS_WRITTEN, found.data)
+    for end in range(1, longest + 1):
+        held = int(np.searchsorted(-size, -end, "right"))  # words are sorted by size
+        for begin in range(max(0, end - pieces.longest), end):
+            word, at = pieces.find(hashes(lead[first[:held] + begin], lead[first[:held] + end]))
+            reached = score[begin, word] + pieces.weights[at]
+            better = reached > score[end, word]
+            word = word[better]
+            score[end, word], start[end, word], piece[end, word] = reached[better], begin, pieces.numbers[at[better]]
+        # A character that is no piece is spelled in bytes, if no better piece ends with it.
+        by_byte = np.flatnonzero(score[end - 1, :held] + BYTE_SCORE > score[end, :held])
+        score[end, by_byte], start[end, by_byte], piece[end, by_byte] = score[end - 1, by_byte] + BYTE_SCORE, end - 1, -1
+    # Walk back from the ends; steps are numbered from the last piece on.
+    owners, steps, ids = [], [], []
+    word, end, step = np.arange(len(size)), size.copy(), 0
+    while len(word):
+        number, begin = piece[end, word], start[end, word]
+        owners.append(word[number >= 0])
+        ids.append(number[number >= 0])
+        steps.append(np.full(len(ids[-1]), step))
+        unknown = np.flatnonzero(number < 0)
+        from_, to = lead[first[word[unknown]] + begin[unknown]], lead[first[word[unknown]] + end[unknown]]
+        for back in range(1, 5):
+            own = to - back >= from_
+            owners.append(word[unknown[own]])
+            ids.append(np.array(pieces.bytes_, np.int32)[found.data[(to - back)[own]]])
+            steps.append(np.full(int(own.sum()), step + back - 1))
+        step += 4
+        end, word = begin[begin > 0], word[begin > 0]
+    owner, step, ids = (np.concatenate(x) if x else np.zeros(0, int) for x in (owners, steps, ids))
+    row = order[owner] if len(owner) else owner
+    return ids[np.lexsort((-step, row))], np.bincount(row, minlength=len(which))
 
 
 @dataclass(frozen=True)
@@ -185,6 +243,19 @@ class Encoded:
     bounds: np.ndarray
     ids: np.ndarray
 
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash is, and whether it is there."""
+        at = np.searchsorted(self.hashes, hashes)
+        return at, np.append(self.hashes, 0)[at] == np.where(at < len(self.hashes), hashes, 1)
+
+    def with_words(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> Encoded:
+        every = np.concatenate([self.hashes, hashes])
+        starts = np.concatenate([self.bounds[:-1], len(self.ids) + np.cumsum(sizes) - sizes])
+        lengths = np.concatenate([np.diff(self.bounds), sizes])
+        order = np.argsort(every, kind="stable")
+        ids = np.concatenate([self.ids, ids])[expand(starts[order], lengths[order])]
+        return Encoded(every[order], np.concatenate([[0], np.cumsum(lengths[order])]), ids)
+
 
 def _table(paths: DataFrame) -> Encoded:
     rows = paths.toArrow().combine_chunks().sort_by("hash")
@@ -193,25 +264,15 @@ def _table(paths: DataFrame) -> Encoded:
     return Encoded(rows["hash"].to_numpy(), bounds, lists.flatten().to_numpy())
 
 
-def _encode(texts: pa.Array, table: Encoded, pieces: Pieces, rare: dict[int, list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, and the bounds of each text's."""
+def _encode(texts: pa.Array, table: Encoded, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, Encoded]:
+    """The ids of all texts, the bounds of each text's, and the table with the words it lacked."""
     found = cut_words(texts)
     distinct, first, place = np.unique(words.signed(found.hashes), return_index=True, return_inverse=True)
-    at = np.searchsorted(table.hashes, distinct)
-    known = np.append(table.hashes, 0)[at] == distinct
-    known &= at < len(table.hashes)
-    extra: list[int] = []
-    begin, size = np.zeros(len(distinct), int), np.zeros(len(distinct), int)
-    begin[known], size[known] = table.bounds[at[known]], np.diff(table.bounds)[at[known]]
-    for w in np.flatnonzero(~known):
-        key = int(distinct[w])
-        if key not in rare:
-            rare[key] = best_path(found.data[found.starts[first[w]] : found.ends[first[w]]].tobytes().decode(), pieces)
-        begin[w], size[w] = len(table.ids) + len(extra), len(rare[key])
-        extra += rare[key]
-    ids = np.concatenate([table.ids, np.array(extra, np.int32)])
-    lengths = size[place]
-    return ids[expand(begin[place], lengths)], np.concatenate([[0], np.cumsum(lengths)])[found.bounds]
+    new = ~table.look_up(distinct)[1]
+    table = table.with_words(distinct[new], *best_paths(found, first[new], pieces))
+    at = table.look_up(distinct)[0][place]
+    lengths = np.diff(table.bounds)[at]
+    return table.ids[expand(table.bounds[at], lengths)], np.concatenate([[0], np.cumsum(lengths)])[found.bounds], table
 
 
 def _spelling(pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -240,12 +301,12 @@ def encode(documents: DataFrame, *, model_file: str, id: str = "doc_id", text: s
     shared: Broadcast = context.broadcast((_table(lattice_paths(_frequent(documents.select("text"), frequent_words), pieces)), pieces))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, pieces = shared.value
-        rare: dict[int, list[int]] = {}
-        for batch in words.slices(batches, "text"):
-            if len(rare) > 500_000:
-                rare.clear()
-            ids, bounds = _encode(batch.column("text"), table, pieces, rare)
+        frequent, pieces = shared.value
+        table = frequent
+        for batch in words.slices(batches, "text", 2 << 20):
+            if len(table.hashes) > len(frequent.hashes) + 1_000_000:
+                table = frequent
+            ids, bounds, table = _encode(batch.column("text"), table, pieces)
             missing = batch.column("text").is_null()
             lists = pc.if_else(missing, pa.scalar(None, pa.list_(pa.int32())), words.lists(ids, bounds, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "ids"])

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlayer.llm import words
-from starlayer.llm.announce import possible
+from starlayer.llm.announce import possible, without
 from starlayer.llm.components import components
 
 GRAM_WORDS = 5
@@ -305,6 +305,13 @@ def similar_groups(
     )
 
 
+def drop_similar(documents: DataFrame, *, id: str = "doc_id", text: str = "text", **sizes: int) -> DataFrame:
+    """The documents less all but the one with the smallest id of each group; rows without an id stay."""
+    groups = similar_groups(documents, id=id, text=text, **sizes)
+    dropped = groups.where(F.col(id) != F.col("component_id")).select(id).distinct().checkpoint()
+    return without(documents, dropped, id)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of distinct word 5-grams and the group of similar documents it is in."""
     return similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))

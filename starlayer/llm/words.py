@@ -7,7 +7,7 @@ grouped and joined across tasks.  A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -128,6 +128,13 @@ def ranges(splitter: Splitter, data: np.ndarray, starts: np.ndarray, ends: np.nd
     return _range_sums(splitter.value[data], starts, ends, 0x9E3779B97F4A7C15)
 
 
+def prefix_sums(splitter: Splitter, data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """The function ``ranges`` over fixed bytes, for many calls."""
+    up, down = _powers(0x9E3779B97F4A7C15, 1 << max(20, int(len(data)).bit_length()))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(splitter.value[data] * up[: len(data)], dtype=np.uint64)])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * down[starts])
+
+
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` words; runs may cross documents."""
     starts = np.arange(max(0, len(hashes) - size + 1))

@@ -3,9 +3,11 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from starlayer.llm import sentencepiece
+from starlayer.llm.words import Words
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), sentencepiece.MODEL_FILE)
 pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no tokenizer files")
@@ -37,8 +39,20 @@ def test_lattice_fold_finds_the_best_of_all_segmentations(spark):
     samples = [" " * (i % 2) + "".join(draw.choices("aethrsoinß日", k=draw.randrange(1, 9))) for i in range(60)]
     table = spark.createDataFrame(list(enumerate(samples)), "hash long, word string")
     for row in sentencepiece.lattice_paths(table, pieces).collect():
-        best = max(_segmentations(samples[row["hash"]], pieces))
-        assert row.ids == best[1] == sentencepiece.best_path(samples[row["hash"]], pieces)
+        ways = {tuple(ids): score for score, ids in _segmentations(samples[row["hash"]], pieces)}
+        assert ways[tuple(row.ids)] == pytest.approx(max(ways.values()))
+
+
+def test_words_outside_the_table_take_the_same_paths(spark):
+    words = ["antidisestablishment", "日本語x", "  ", "été", "zzzzqqq", "in", "ß"]
+    table = spark.createDataFrame(list(enumerate(words)), "hash long, word string")
+    pieces = sentencepiece.read_pieces(MODEL)
+    paths = {row["hash"]: row.ids for row in sentencepiece.lattice_paths(table, pieces).collect()}
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    ends = np.cumsum([len(w.encode()) for w in words])
+    found = Words(data, None, None, ends - [len(w.encode()) for w in words], ends, None)
+    ids, sizes = sentencepiece.best_paths(found, np.arange(len(words)), pieces)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [paths[i] for i in range(len(words))]
 
 
 @pytest.mark.parametrize("frequent", [0, 1 << 20])
