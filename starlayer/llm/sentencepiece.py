@@ -18,13 +18,12 @@ text exactly, characters without a piece included (they become byte pieces).
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -289,37 +288,34 @@ def _decode(ids: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> pa.Array:
     return pa.array([text[a + 1 : b] for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary()).cast(pa.string())
 
 
-def encode(documents: DataFrame, *, model_file: str, id: str = "doc_id", text: str = "text", frequent_words: int = FREQUENT_WORDS) -> DataFrame:
-    """Per document row: its id and ``ids``, the pieces of its text.
+Batches = Iterator[pa.RecordBatch]
 
-    A null text has null ids, an empty one the ids of a single space.  Repeated
-    rows each get a row; very long texts are encoded whole.
-    """
+
+def _encoder(documents: DataFrame, model_file: str, frequent_words: int) -> Callable[[Batches], Batches]:
+    """What a task does to turn rows (id, text) into (id, ids)."""
     pieces = read_pieces(model_file)
-    documents = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     context = documents.sparkSession.sparkContext
-    shared: Broadcast = context.broadcast((_table(lattice_paths(_frequent(documents.select("text"), frequent_words), pieces)), pieces))
+    shared = context.broadcast((_table(lattice_paths(_frequent(documents.select("text"), frequent_words), pieces)), pieces))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         frequent, pieces = shared.value
         table = frequent
-        for batch in words.slices(batches, "text", 2 << 20):
-            if len(table.hashes) > len(frequent.hashes) + 1_000_000:
+        for batch in words.slices(batches, "text"):
+            if len(table.hashes) > len(frequent.hashes) + 500_000:
                 table = frequent
             ids, bounds, table = _encode(batch.column("text"), table, pieces)
             missing = batch.column("text").is_null()
             lists = pc.if_else(missing, pa.scalar(None, pa.list_(pa.int32())), words.lists(ids, bounds, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "ids"])
 
-    return documents.mapInArrow(run, f"id {dict(documents.dtypes)['id']}, ids array<int>").withColumnRenamed("id", id)
+    return run
 
 
-def decode(encoded: DataFrame, *, model_file: str, id: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """Rows (id, ids, text) of an encoded table; null ids give a null text."""
-    pieces = encoded.sparkSession.sparkContext.broadcast(read_pieces(model_file))
-    encoded = encoded.select(F.col(id).alias("id"), F.col(ids).alias("ids"))
+def _decoder(spark: SparkSession, model_file: str) -> Callable[[Batches], Batches]:
+    """What a task does to turn rows (id, ids) into (id, ids, text)."""
+    pieces = spark.sparkContext.broadcast(read_pieces(model_file))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
@@ -329,11 +325,37 @@ def decode(encoded: DataFrame, *, model_file: str, id: str = "doc_id", ids: str
                 texts = pc.if_else(lists.is_null(), pa.scalar(None, pa.string()), texts)
                 yield pa.RecordBatch.from_arrays([batch.column("id"), lists, texts], ["id", "ids", "text"])
 
+    return run
+
+
+def encode(documents: DataFrame, *, model_file: str, id: str = "doc_id", text: str = "text", frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    """Per document row: its id and ``ids``, the pieces of its text.
+
+    A null text has null ids, an empty one the ids of a single space.  Repeated
+    rows each get a row; very long texts are encoded whole.
+    """
+    documents = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    run = _encoder(documents, model_file, frequent_words)
+    return documents.mapInArrow(run, f"id {dict(documents.dtypes)['id']}, ids array<int>").withColumnRenamed("id", id)
+
+
+def decode(encoded: DataFrame, *, model_file: str, id: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """Rows (id, ids, text) of an encoded table; null ids give a null text."""
+    encoded = encoded.select(F.col(id).alias("id"), F.col(ids).alias("ids"))
+    run = _decoder(encoded.sparkSession, model_file)
     return encoded.mapInArrow(run, f"id {dict(encoded.dtypes)['id']}, ids array<int>, text string").withColumnRenamed("id", id)
 
 
+def round_trip(documents: DataFrame, *, model_file: str, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Rows (id, ids, text) with the text that the ids decode to, in one step per task."""
+    documents = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    there, back = _encoder(documents, model_file, FREQUENT_WORDS), _decoder(documents.sparkSession, model_file)
+    schema = f"id {dict(documents.dtypes)['id']}, ids array<int>, text string"
+    return documents.mapInArrow(lambda batches: back(there(batches)), schema).withColumnRenamed("id", id)
+
+
 def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Per document: its piece ids, their number, and a digest of the text they decode to."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    decoded = decode(encode(spark.read.parquet(f"{folder}/documents.parquet"), model_file=model_file), model_file=model_file)
+    decoded = round_trip(spark.read.parquet(f"{folder}/documents.parquet"), model_file=model_file)
     return decoded.select("doc_id", F.size("ids").alias("n_pieces"), F.sha2("text", 256).alias("text_sha256"), "ids")

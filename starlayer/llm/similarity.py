@@ -109,9 +109,9 @@ def _summaries(documents: DataFrame, size: int) -> DataFrame:
 def _frequencies(summaries: DataFrame) -> np.ndarray:
     """How often n-grams of each bucket occur: a table of fixed size."""
     parts = summaries.where("buckets is not null").select(F.explode(F.arrays_zip("buckets", "counts")).alias("x"))
-    table = parts.groupBy("x.buckets").agg(F.sum("x.counts").alias("n")).toPandas()
+    table = parts.groupBy("x.buckets").agg(F.sum("x.counts").alias("n")).toArrow()
     counts = np.zeros(_BUCKETS, np.int64)
-    counts[table["buckets"].to_numpy(int)] = table["n"].to_numpy(int)
+    counts[table["buckets"].to_numpy()] = table["n"].to_numpy()
     return counts
 
 

@@ -61,4 +61,5 @@ def test_every_text_survives_the_round_trip(spark, frequent):
     encoded = sentencepiece.encode(table, model_file=MODEL, frequent_words=frequent)
     decoded = sentencepiece.decode(encoded, model_file=MODEL).collect()
     assert {r.doc_id: r.text for r in decoded} == dict(enumerate(TEXTS))
+    assert {r.doc_id: r.text for r in sentencepiece.round_trip(table, model_file=MODEL).collect()} == dict(enumerate(TEXTS))
     assert sentencepiece.encode(table.where("false"), model_file=MODEL).count() == 0
