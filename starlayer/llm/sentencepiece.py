@@ -126,7 +126,7 @@ def _frequent(documents: DataFrame, most: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches, "text", 4 << 20):
+        for batch in words.slices(batches, "text"):
             found = cut_words(batch.column("text"))
             hashes, first, count = np.unique(found.hashes, return_index=True, return_counts=True)
             hashes, first, count = (x[count > 1] for x in (hashes, first, count))
@@ -301,7 +301,7 @@ def _encoder(documents: DataFrame, model_file: str, frequent_words: int) -> Call
         frequent, pieces = shared.value
         table = frequent
         for batch in words.slices(batches, "text"):
-            if len(table.hashes) > len(frequent.hashes) + 500_000:
+            if len(table.hashes) > len(frequent.hashes) + 250_000:
                 table = frequent
             ids, bounds, table = _encode(batch.column("text"), table, pieces)
             missing = batch.column("text").is_null()

@@ -181,12 +181,13 @@ def _listed(documents: DataFrame, frequencies: Broadcast, least: int, size: int,
 
 
 def _inverted_lists(listed: DataFrame) -> DataFrame:
-    """Rows (gram, id, n, hub, hub_n) of the lists with several members; the hub has the smallest id."""
+    """Rows (gram, at, id, n, hub, hub_n) of the lists with several members; the hub has the smallest id."""
     members = Window.partitionBy("gram").orderBy("id")
     return (
-        listed.select("id", "n", F.explode("grams").alias("gram"))
+        listed.select("id", "n", F.posexplode("grams").alias("at", "gram"))
         .select(
             "gram",
+            "at",
             "id",
             "n",
             F.coalesce(F.lag("id").over(members), F.lead("id").over(members)).alias("neighbour"),
@@ -224,16 +225,20 @@ def _fits(n: Column, m: Column, percent: int) -> Column:
     return (100 * F.least(n, m)) >= (percent * F.greatest(n, m))
 
 
+def _needed(n: Column, m: Column, percent: int) -> Column:
+    """The fewest n-grams that similar sets of sizes n and m have in common."""
+    return F.ceil(percent * (n + m) / (100 + percent))
+
+
 def _enough(n: Column, m: Column, shared: Column, percent: int) -> Column:
     """Whether sets can be similar that share so many of their listed n-grams.
 
     Of the set whose listed n-grams end first in the common order, those not
     shared are in no part of the other set.
     """
-    common = F.ceil(percent * (n + m) / (100 + percent))
 
     def possible_for(size: Column) -> Column:
-        return size - F.ceil(percent * size / 100) + 1 - shared <= size - common
+        return size - F.ceil(percent * size / 100) + 1 - shared <= size - _needed(n, m, percent)
 
     return possible_for(n) | possible_for(m)
 
@@ -248,18 +253,26 @@ def _list_links(lists: DataFrame, links: DataFrame, documents: DataFrame, size:
         .where(F.col("shared") * 40 >= F.col("n"))
     )
     links = links.unionByName(_similar(stars.select(F.col("hub").alias("a"), F.col("id").alias("b")), documents, size, percent)).checkpoint()
-    known = components(links)
-    own = lists.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    hubs = known.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-    own = own.join(hubs, "hub", "left").withColumn("hub_component", F.coalesce("hub_component", "hub")).checkpoint()
-    outside = own.where("component != hub_component").select("gram", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+    known = components(links).checkpoint()
+    hubs = lists.join(known.toDF("hub", "hub_component"), "hub", "left").join(known, "id", "left")
+    own, hub = F.coalesce("component", "id"), F.coalesce("hub_component", "hub")
+    outside = hubs.where(own != hub).select("gram", F.col("at").alias("there"), F.col("id").alias("b"), F.col("n").alias("m"), own.alias("other")).checkpoint()
+    members = possible(lists.select("gram", "at", F.col("id").alias("a"), "n"), outside, "gram")
+    members = members.join(known.withColumnRenamed("id", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    n, m = F.col("n"), F.col("m")
+    # Similar sets of these sizes share one of their first n-grams already.
+    early = (F.col("at") <= n - _needed(n, m, percent)) & (F.col("there") <= m - _needed(n, m, percent))
+    candidates = outside.join(members, "gram").where((F.col("component") != F.col("other")) & _fits(n, m, percent) & early)
+    candidates = candidates.select("a", "b", "n", "m").distinct()
+    # A set has few listed n-grams, a fifth of its size at most.
+    listed = lists.groupBy("id").agg(F.collect_set("gram").alias("grams"))
+    shared = F.size(F.array_intersect("grams", "other_grams"))
     open_pairs = (
-        outside.join(own.select("gram", F.col("id").alias("a"), "n", "component"), "gram")
-        .where((F.col("component") != F.col("other")) & _fits(F.col("n"), F.col("m"), percent))
-        .select("gram", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("n")).otherwise(F.col("m")).alias("n"), F.when(F.col("a") < F.col("b"), F.col("m")).otherwise(F.col("n")).alias("m"))
-        .groupBy("a", "b", "n", "m")
-        .agg(F.count_distinct("gram").alias("shared"))
-        .where(_enough(F.col("n"), F.col("m"), F.col("shared"), percent))
+        candidates.join(listed.toDF("a", "grams"), "a")
+        .join(listed.toDF("b", "other_grams"), "b")
+        .where(_enough(n, m, shared, percent))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
     )
     return links.unionByName(_similar(open_pairs, documents, size, percent))
 
