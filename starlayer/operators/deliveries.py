@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 DELIVERY_ORDER = ("file_time", "file_name")
 
 
-def _pick(df: DataFrame, key: str, order: Sequence[str], latest: bool) -> DataFrame:
-    others = [c for c in df.columns if c != key]
+def _pick(df: DataFrame, key: str, order: Sequence[str], latest: bool, columns: Sequence[str] | None) -> DataFrame:
+    others = [c for c in (df.columns if columns is None else columns) if c != key]
     row = F.struct(*[F.col(c) for c in others])
     rank = F.struct(*[F.col(c) for c in order])
     chosen = F.max_by(row, rank) if latest else F.min_by(row, rank)
@@ -31,14 +31,20 @@ def _pick(df: DataFrame, key: str, order: Sequence[str], latest: bool) -> DataFr
     )
 
 
-def latest_delivery(df: DataFrame, key: str = "idwypo", order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
-    """One row per key: its row from the delivery with the largest (file_time, file_name)."""
-    return _pick(df, key, order, latest=True)
+def latest_delivery(
+    df: DataFrame, key: str = "idwypo", order: Sequence[str] = DELIVERY_ORDER, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per key: its row from the delivery with the largest (file_time, file_name).
 
+    Only ``columns`` are kept, if named, so nothing else is read or shuffled."""
+    return _pick(df, key, order, True, columns)
 
-def first_delivery(df: DataFrame, key: str = "idwypo", order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
+
+def first_delivery(
+    df: DataFrame, key: str = "idwypo", order: Sequence[str] = DELIVERY_ORDER, columns: Sequence[str] | None = None
+) -> DataFrame:
     """One row per key: its row from the delivery with the smallest (file_time, file_name)."""
-    return _pick(df, key, order, latest=False)
+    return _pick(df, key, order, False, columns)
 
 
 def distinct_items(items: DataFrame, rentals: DataFrame | None = None) -> DataFrame:
@@ -60,7 +66,7 @@ def landing_batches(df: DataFrame, order: str = "file_time", parts: int = 3) ->
 
     Cut points are approximate quantiles of ``order`` (a mergeable summary, not
     a sort); every row lands in exactly one batch, and equal values never
-    straddle two batches.
+    straddle two batches.  Rows without an ``order`` value are in the first.
     """
     if parts <= 1:
         return [df]
@@ -73,5 +79,7 @@ def landing_batches(df: DataFrame, order: str = "file_time", parts: int = 3) ->
             cond = cond & (F.col(order).cast("double") > low)
         if high is not None:
             cond = cond & (F.col(order).cast("double") <= high)
+        if low is None:
+            cond = cond | F.col(order).isNull()
         batches.append(df.where(cond))
     return batches

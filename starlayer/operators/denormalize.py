@@ -67,36 +67,22 @@ class UnreachableTablesError(ValueError):
 
 
 def join_order(root: str, requested: Sequence[str], relationships: Relationships) -> list[Relationship]:
-    """The edges used to reach every requested table, in join order.
+    """The edges that reach every requested table, breadth first from the root.
 
-    Neighbours of the root come first, in request order; then the remaining
-    tables are swept repeatedly, each joined through its earliest joined
-    neighbour that has an edge towards it.  A sweep that joins nothing raises
-    :class:`UnreachableTablesError` naming what is left.
+    Tables at the same distance come in request order, each through the first
+    neighbour reached before.  Raises :class:`UnreachableTablesError` naming the
+    tables that no path leads to.
     """
     if len(set(requested)) != len(requested) or root in requested:
         raise ValueError("requested tables must be distinct and must not include the root")
-    joined = [root]
-    plan: list[Relationship] = []
-    remaining = [t for t in requested]
-    for table in list(remaining):
-        edge = relationships.edge(root, table)
-        if edge is not None:
-            plan.append(edge)
-            joined.append(table)
-            remaining.remove(table)
-    while remaining:
-        progress = False
-        for table in list(remaining):
-            edge = next((relationships.edge(j, table) for j in joined if relationships.edge(j, table)), None)
-            if edge is not None:
-                plan.append(edge)
-                joined.append(table)
-                remaining.remove(table)
-                progress = True
-        if not progress:
-            raise UnreachableTablesError(remaining)
-    return plan
+    reached: dict[str, Relationship | None] = {root: None}
+    while waiting := [table for table in requested if table not in reached]:
+        level = {table: [edge for near in reached if (edge := relationships.edge(near, table))] for table in waiting}
+        level = {table: edges[0] for table, edges in level.items() if edges}
+        if not level:
+            raise UnreachableTablesError(waiting)
+        reached |= level
+    return [edge for edge in reached.values() if edge]
 
 
 def _text(df: DataFrame, column: str) -> Column:

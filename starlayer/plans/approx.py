@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.parse import parse_amount
 from starlayer.functions.sketch import distinct_estimate
-from starlayer.operators.deliveries import distinct_items, latest_delivery
+from starlayer.operators.deliveries import distinct_items, film_of_items, latest_delivery
 from starlayer.plans.reports import copy_films, film_titles, items_per_film
 from starlayer.sources.exports import read_export
 
@@ -23,7 +23,7 @@ AMOUNT_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 def approx_distinct_clients_by_title(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct clients per film title."""
     clients = (
-        latest_delivery(read_export(spark, folder, "etlwypo"))
+        latest_delivery(read_export(spark, folder, "etlwypo"), columns=["idklient"])
         .select("idwypo", "idklient")
         .where(F.col("idklient").isNotNull())
     )
@@ -47,7 +47,7 @@ def approx_distinct_clients_by_title(spark: SparkSession, folder: str, lg_k: int
 
 def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Quantiles of the current rental amounts; rank error at most ``1/accuracy`` of n."""
-    amounts = latest_delivery(read_export(spark, folder, "etlwypo")).select(
+    amounts = latest_delivery(read_export(spark, folder, "etlwypo"), columns=["kwota"]).select(
         parse_amount(F.col("kwota")).cast("double").alias("amount")
     )
     ps = list(AMOUNT_QUANTILES)
@@ -58,28 +58,19 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     )
 
 
-def approx_heavy_hitter_titles(
-    spark: SparkSession, folder: str, k: int = 20, sample_size: int = 1_000_000, margin: float = 0.5, seed: int = 7
-) -> DataFrame:
+def approx_heavy_hitter_titles(spark: SparkSession, folder: str, k: int = 20, tracked: int = 100_000) -> DataFrame:
     """The ``k`` titles with most rented items, without counting every title.
 
-    A Bernoulli sample of about ``sample_size`` items proposes candidates: every
-    title whose sampled count reaches ``margin`` times the sampled k-th count.
-    Only the candidates are then counted, over all items, through a semi join.
-    The sample only finds the heavy titles; the counts reported are exact.
+    A frequent-items sketch of ``tracked`` entries reads every item and proposes ten
+    times ``k`` titles; it can't miss one that holds more than a few items per
+    ``tracked``.  Only these are then counted, so the counts reported are exact.
     """
-    raw_items = read_export(spark, folder, "etlwypo_nos")
-    items = distinct_items(raw_items, read_export(spark, folder, "etlwypo"))
+    items = distinct_items(read_export(spark, folder, "etlwypo_nos"), read_export(spark, folder, "etlwypo"))
     copies = copy_films(spark, folder)
     titles = film_titles(spark, folder)
-    # Raw item lines bound the distinct items from above; Parquet answers the count
-    # from its footers, so sizing the sample costs no pass over the data.
-    total = raw_items.count()
-    fraction = min(1.0, sample_size / total) if total else 1.0
-    sampled = items.where(F.rand(seed) < fraction) if fraction < 1.0 else items
-    per_title = items_per_film(sampled, copies).join(titles, "idfilm").groupBy("title").agg(F.sum("items").alias("n"))
-    kth = per_title.orderBy(F.col("n").desc()).limit(k).agg(F.min("n")).first()[0] or 0
-    candidates = per_title.where(F.col("n") >= kth * margin).select("title")
+    rented = film_of_items(items, copies).join(titles, "idfilm")
+    top = rented.agg(F.expr(f"approx_top_k(title, {10 * k}, {tracked})").alias("top"))
+    candidates = top.select(F.explode("top").alias("t")).select("t.item").withColumnRenamed("item", "title")
     counts = (
         items_per_film(items, copies)
         .join(titles.join(candidates, "title", "left_semi"), "idfilm")

@@ -46,7 +46,7 @@ def export_by_month(fact: DataFrame, path: str) -> DataFrame:
     ensure_checkpoint_dir(fact.sparkSession)
     rows = fact.withColumn("month", rental_month(F.col("rentals_rental_date"))).checkpoint(eager=True)
     (
-        rows.repartition("month")
+        rows.hint("rebalance", "month")  # large months are split over several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

@@ -32,8 +32,8 @@ def _items(spark: SparkSession, folder: str, rental_present: bool = True) -> Dat
     return distinct_items(read_export(spark, folder, "etlwypo_nos"), rentals)
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_delivery(read_export(spark, folder, "etlwypo"))
+def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return latest_delivery(read_export(spark, folder, "etlwypo"), columns=columns)
 
 
 def film_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +126,8 @@ def rentals_by_client(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _dated_current(spark: SparkSession, folder: str) -> DataFrame:
-    current = _current(spark, folder)
+def _dated_current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    current = _current(spark, folder, "dataw", *columns)
     return current.withColumn("rental_day", parse_date(F.col("dataw")))
 
 
@@ -143,7 +143,7 @@ def rentals_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per month, each rental's current amount once (never per item)."""
-    dated = _dated_current(spark, folder).where(F.col("rental_day").isNotNull())
+    dated = _dated_current(spark, folder, "kwota").where(F.col("rental_day").isNotNull())
     return dated.groupBy(_month(F.col("rental_day")).alias("month")).agg(
         F.count(F.lit(1)).alias("rentals"),
         F.coalesce(F.sum(parse_amount(F.col("kwota"))), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
@@ -152,7 +152,7 @@ def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per client of current rows: rentals, items, first and last date, total amount."""
-    current = _dated_current(spark, folder).where(F.col("idklient").isNotNull())
+    current = _dated_current(spark, folder, "idklient", "kwota").where(F.col("idklient").isNotNull())
     return (
         current.join(_items_per_rental(spark, folder), "idwypo", "left")
         .groupBy(F.col("idklient").alias("client_id"))
@@ -168,12 +168,12 @@ def client_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_rentals(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals whose latest delivery has no return date."""
-    return _current(spark, folder).where(F.col("dataz").isNull()).select("idwypo", "idklient", "dataw", "file_name")
+    return _current(spark, folder, "idklient", "dataw", "dataz", "file_name").where(F.col("dataz").isNull()).select("idwypo", "idklient", "dataw", "file_name")
 
 
 def rental_duration_by_title(spark: SparkSession, folder: str) -> DataFrame:
     """Mean days out per film title over returned rentals with valid dates."""
-    current = _current(spark, folder)
+    current = _current(spark, folder, "dataw", "dataz")
     out_day, back_day = parse_date(F.col("dataw")), parse_date(F.col("dataz"))
     valid = current.select("idwypo", F.datediff(back_day, out_day).alias("days")).where(F.col("days") >= 0)
     rental_films = (
@@ -270,7 +270,7 @@ def never_rented_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_rentals(spark: SparkSession, folder: str) -> DataFrame:
     """Clients who rented the same film in two or more rentals."""
-    clients = _current(spark, folder).select("idwypo", "idklient").where(F.col("idklient").isNotNull())
+    clients = _current(spark, folder, "idklient").select("idwypo", "idklient").where(F.col("idklient").isNotNull())
     rental_films = (
         _items(spark, folder, rental_present=False)
         .join(copy_films(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
@@ -306,8 +306,8 @@ def copies_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def items_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals whose declared carrier count differs from the carriers listed."""
-    declared = _current(spark, folder).select(
-        "idwypo", parse_whole_number(F.col("ile_nosnikow")).cast("int").alias("declared")
+    declared = _current(spark, folder, "ile_nosnikow").select(
+        "idwypo", parse_whole_number(F.col("ile_nosnikow")).try_cast("int").alias("declared")
     )
     actual = _items_per_rental(spark, folder)
     return (
@@ -319,7 +319,7 @@ def items_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals bucketed by days from the rental date to the landing of the first delivery."""
-    first = first_delivery(read_export(spark, folder, "etlwypo"))
+    first = first_delivery(read_export(spark, folder, "etlwypo"), columns=["dataw", "file_time"])
     delay = F.datediff(utc_day(F.col("file_time")), parse_date(F.col("dataw")))
     bucket = (
         F.when(delay.isNull(), "unknown")
@@ -351,7 +351,7 @@ def rentals_by_branch(spark: SparkSession, folder: str) -> DataFrame:
 def client_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct active clients per cohort (month of first rental) and months since."""
     dated = (
-        _dated_current(spark, folder)
+        _dated_current(spark, folder, "idklient")
         .where(F.col("idklient").isNotNull() & F.col("rental_day").isNotNull())
         .select("idklient", F.trunc("rental_day", "month").alias("active"))
         .distinct()
@@ -393,7 +393,7 @@ def rentals_by_gender_age(spark: SparkSession, folder: str) -> DataFrame:
     """Rented items by client gender and ten-year age band of the rental's client."""
     per_client = (
         _items_per_rental(spark, folder)
-        .join(_current(spark, folder).select("idwypo", "idklient").where(F.col("idklient").isNotNull()), "idwypo")
+        .join(_current(spark, folder, "idklient").select("idwypo", "idklient").where(F.col("idklient").isNotNull()), "idwypo")
         .groupBy("idklient")
         .agg(F.sum("n_items").alias("items"))
     )

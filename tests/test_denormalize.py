@@ -135,7 +135,7 @@ def test_unreachable_tables_are_named(spark):
         denormalize("copies", copies, {"genres": genres, "countries": genres}, RELATIONSHIPS)
 
 
-def test_join_order_follows_request_then_sweeps():
+def test_join_order_is_breadth_first_in_request_order():
     plan = join_order("copies", ["directors", "movie_country", "movie_genre", "genres", "countries", "movies"], RELATIONSHIPS)
     assert [e.target for e in plan] == ["movies", "directors", "movie_country", "movie_genre", "genres", "countries"]
     plan = join_order("rental_items", ["rentals", "copies"], RELATIONSHIPS)

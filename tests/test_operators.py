@@ -50,3 +50,12 @@ def test_landing_batches_cover_every_row_once(spark):
     highs = [b.agg(F.max("t")).first()[0] for b in batches]
     lows = [b.agg(F.min("t")).first()[0] for b in batches]
     assert all(h is None or l is None or h < l for h, l in zip(highs, lows[1:]))
+
+
+def test_rows_without_an_order_value_are_in_the_first_batch(spark):
+    from starlayer.operators.deliveries import landing_batches
+
+    rows = spark.createDataFrame([(i, float(i) if i % 3 else None) for i in range(10)], "id int, at double")
+    batches = [[r.id for r in b.collect()] for b in landing_batches(rows, "at")]
+    assert sorted(i for b in batches for i in b) == list(range(10))
+    assert {0, 3, 6, 9} <= set(batches[0])

@@ -85,7 +85,7 @@ def test_heavy_hitters_are_the_top_titles(spark, odd_dir):
     )
     counts = dict(exact)
     c20 = sorted(counts.values(), reverse=True)[19]
-    got = dict(rows_of(approx.approx_heavy_hitter_titles(spark, odd_dir, sample_size=2000)))
+    got = dict(rows_of(approx.approx_heavy_hitter_titles(spark, odd_dir, tracked=2000)))
     assert len(got) <= 20
     assert all(abs(v - counts[t]) <= 0.02 * counts[t] for t, v in got.items())
     assert {t for t, c in counts.items() if c >= 1.05 * c20} <= got.keys()
