@@ -30,7 +30,7 @@ PHRASE_WORDS = 10
 #: Bytes of benchmark text sent to the tasks at once.
 BLOCK_BYTES = 8 << 20
 #: Bytes of text under one FM-index.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 _SAMPLE = 8
 
 
