@@ -19,6 +19,7 @@ is either inside one component by then or compared.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import combinations
 from math import comb
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from starlayer.llm import words
 from starlayer.llm.announce import possible, without
 from starlayer.llm.components import components
+from starlayer.session import new_run_folder
 
 GRAM_WORDS = 5
 PERCENT = 80
@@ -41,6 +43,8 @@ LIST_COST = 20
 _MOST_LIGHT = 24
 #: Buckets of n-gram frequencies; they only order n-grams from rare to common.
 _BUCKETS = 1 << 20
+#: Buckets per row in which tasks report their counts.
+_BLOCK = 1 << 12
 _GRAM_BITS = np.uint64(50)
 
 
@@ -80,10 +84,21 @@ def _bounds(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)])
 
 
+def _packed(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Rows (block, counts) of the blocks with any count; counts are mostly small, so they compress well."""
+    filled = [block for block, counts in blocks.items() if counts.any()]
+    counts = [zlib.compress(blocks[block].astype("<i8").tobytes(), 1) for block in filled]
+    return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(counts, pa.binary())], ["block", "counts"])
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(counts), "<i8")
+
+
 def _summaries(documents: DataFrame, size: int) -> DataFrame:
-    """Rows (id, n, digest) per document, and rows (buckets, counts) of n-gram frequencies per task."""
+    """Rows (id, n, digest) per document, and rows (block, counts) of n-gram frequencies per task."""
     kind = dict(documents.dtypes)["id"]
-    names = ["id", "n", "digest", "buckets", "counts"]
+    names = ["id", "n", "digest", "block", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, id_type = np.zeros(_BUCKETS, np.int64), None
@@ -93,25 +108,31 @@ def _summaries(documents: DataFrame, size: int) -> DataFrame:
             counts += np.bincount((grams % _BUCKETS).astype(int), minlength=_BUCKETS)
             bounds, id_type = _bounds(sizes), batch.column("id").type
             digest = words.signed(words.runs(grams, bounds[:-1], bounds[1:]))
-            nothing = pa.nulls(batch.num_rows, pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes.astype(np.int32)), pa.array(digest), nothing, nothing], names
-            )
+            nothing = [pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes.astype(np.int32)), pa.array(digest), *nothing], names)
         if id_type is not None:
-            filled = np.flatnonzero(counts)
-            for part in np.array_split(filled, 1 + len(filled) // 65536):
-                lists = [pa.array([x.astype(np.int32)], pa.list_(pa.int32())) for x in (part, counts[part])]
-                yield pa.RecordBatch.from_arrays([pa.nulls(1, id_type), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), *lists], names)
+            blocks = _packed(dict(enumerate(counts.reshape(-1, _BLOCK))))
+            rows = blocks.num_rows
+            nothing = [pa.nulls(rows, id_type), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*nothing, *blocks.columns], names)
 
-    return documents.mapInArrow(run, f"id {kind}, n int, digest long, buckets array<int>, counts array<int>")
+    return documents.mapInArrow(run, f"id {kind}, n int, digest long, block int, counts binary")
 
 
 def _frequencies(summaries: DataFrame) -> np.ndarray:
     """How often n-grams of each bucket occur: a table of fixed size."""
-    parts = summaries.where("buckets is not null").select(F.explode(F.arrays_zip("buckets", "counts")).alias("x"))
-    table = parts.groupBy("x.buckets").agg(F.sum("x.counts").alias("n")).toArrow()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                total[block] = total.get(block, 0) + _unpacked(counts)
+        yield _packed(total)
+
+    parts = summaries.where("block is not null").select("block", "counts").repartition("block")
     counts = np.zeros(_BUCKETS, np.int64)
-    counts[table["buckets"].to_numpy()] = table["n"].to_numpy()
+    for row in parts.mapInArrow(add, "block int, counts binary").collect():
+        counts[row["block"] * _BLOCK : (row["block"] + 1) * _BLOCK] = _unpacked(row["counts"])
     return counts
 
 
@@ -202,9 +223,8 @@ def _inverted_lists(listed: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar."""
     pairs = pairs.select("a", "b").checkpoint()
-    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
-    texts = possible(documents, ids, "id")
-    both = pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b").select("a", "b", "text", "other")
+    one, other = possible(documents.toDF("a", "text"), pairs, "a"), possible(documents.toDF("b", "other"), pairs, "b")
+    both = pairs.join(one, "a").join(other, "b").select("a", "b", "text", "other")
     kind = dict(pairs.dtypes)["a"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,29 +263,42 @@ def _enough(n: Column, m: Column, shared: Column, percent: int) -> Column:
     return possible_for(n) | possible_for(m)
 
 
-def _list_links(lists: DataFrame, links: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links found in inverted lists (gram, id, n, hub, hub_n), added to those there are."""
-    stars = (
-        lists.where((F.col("hub") != F.col("id")) & _fits(F.col("n"), F.col("hub_n"), percent))
+def _list_links(lists: DataFrame, links: DataFrame, copies: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links found in inverted lists (gram, at, id, n, hub, hub_n), added to those there are.
+
+    ``copies`` (id) have the set of a smaller id, which stands for them.  A hub is none of them.
+    """
+    met = (
+        lists.where("hub != id")
         .groupBy("id", "hub")
-        .agg(F.count("*").alias("shared"), F.first("n").alias("n"))
-        # Only the best hubs are tried first; whatever this leaves is compared below.
-        .where(F.col("shared") * 40 >= F.col("n"))
+        .agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("hub_n").alias("hub_n"))
+        .join(copies, "id", "left_anti")
+        .checkpoint()
     )
+    # Only the best hubs are tried first; whatever this leaves is compared below.
+    stars = met.where(_fits(F.col("n"), F.col("hub_n"), percent) & (F.col("shared") * 40 >= F.col("n")))
     links = links.unionByName(_similar(stars.select(F.col("hub").alias("a"), F.col("id").alias("b")), documents, size, percent)).checkpoint()
     known = components(links).checkpoint()
-    hubs = lists.join(known.toDF("hub", "hub_component"), "hub", "left").join(known, "id", "left")
     own, hub = F.coalesce("component", "id"), F.coalesce("hub_component", "hub")
-    outside = hubs.where(own != hub).select("gram", F.col("at").alias("there"), F.col("id").alias("b"), F.col("n").alias("m"), own.alias("other")).checkpoint()
+    apart = met.join(known.toDF("hub", "hub_component"), "hub", "left").join(known, "id", "left")
+    apart = apart.where(own != hub).select("id", "hub", own.alias("other")).checkpoint()
+    outside = (
+        possible(lists, apart, "id", "hub")
+        .join(apart, ["id", "hub"])
+        .select("gram", F.col("at").alias("there"), F.col("id").alias("b"), F.col("n").alias("m"), "other")
+        .checkpoint()
+    )
     members = possible(lists.select("gram", "at", F.col("id").alias("a"), "n"), outside, "gram")
-    members = members.join(known.withColumnRenamed("id", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    members = members.join(copies.toDF("a"), "a", "left_anti").join(known.withColumnRenamed("id", "a"), "a", "left")
+    members = members.withColumn("component", F.coalesce("component", "a"))
     n, m = F.col("n"), F.col("m")
     # Similar sets of these sizes share one of their first n-grams already.
     early = (F.col("at") <= n - _needed(n, m, percent)) & (F.col("there") <= m - _needed(n, m, percent))
     candidates = outside.join(members, "gram").where((F.col("component") != F.col("other")) & _fits(n, m, percent) & early)
-    candidates = candidates.select("a", "b", "n", "m").distinct()
+    candidates = candidates.select("a", "b", "n", "m").distinct().checkpoint()
     # A set has few listed n-grams, a fifth of its size at most.
-    listed = lists.groupBy("id").agg(F.collect_set("gram").alias("grams"))
+    ids = candidates.select(F.col("a").alias("id")).unionByName(candidates.select(F.col("b").alias("id")))
+    listed = possible(lists, ids, "id").groupBy("id").agg(F.collect_set("gram").alias("grams"))
     shared = F.size(F.array_intersect("grams", "other_grams"))
     open_pairs = (
         candidates.join(listed.toDF("a", "grams"), "a")
@@ -294,10 +327,10 @@ def similar_groups(
     link when their sets overlap by at least ``percent`` of their union.  Rows with
     equal ids count as one document; rows without an id link with nothing.
     """
-    context = documents.sparkSession.sparkContext
+    spark = documents.sparkSession
     documents = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     summaries = _summaries(documents, gram_words).checkpoint()
-    sizes = summaries.where("buckets is null").select("id", "n", "digest")
+    sizes = summaries.where("block is null").select("id", "n", "digest")
     named = documents.where("id is not null")
     equal = sizes.where("n > 0 and id is not null").groupBy("n", "digest").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     copies = sizes.join(equal, ["n", "digest"]).where("a < id").select("a", F.col("id").alias("b")).distinct().checkpoint()
@@ -308,10 +341,12 @@ def similar_groups(
 
     # Sets just below the boundary can be similar to heavy ones, so they are listed too.
     least = -(-percent * (boundary + 1) // 100)
-    frequencies = context.broadcast(_frequencies(summaries))
-    lists = _inverted_lists(_listed(named, frequencies, least, gram_words, percent))
-    lists = lists.join(copies.select(F.col("b").alias("id")), "id", "left_anti").checkpoint()
-    links = _list_links(lists, light, named, gram_words, percent).unionByName(copies)
+    frequencies = spark.sparkContext.broadcast(_frequencies(summaries))
+    # As a table, the lists take a third of a checkpoint's space.
+    table = new_run_folder(spark, "inverted-lists")
+    _inverted_lists(_listed(named, frequencies, least, gram_words, percent)).write.parquet(table)
+    links = _list_links(spark.read.parquet(table), light, copies.select(F.col("b").alias("id")), named, gram_words, percent)
+    links = links.unionByName(copies)
     groups = components(links)
     return sizes.join(groups, "id", "left").select(
         F.col("id").alias(id), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
