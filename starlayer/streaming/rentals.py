@@ -170,24 +170,25 @@ def replace_partitions(df: DataFrame, table: str) -> None:
         df.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table: str, buckets: int = 64) -> None:
+def merge_latest(spark: SparkSession, batch: DataFrame, table: str, ids_per_partition: int = 1_000_000) -> None:
     """Merge rental rows into ``table`` by id; a row replaces the stored one only if
     its (file_time, file_name) is larger.
 
-    The table is partitioned by a hash bucket of the id, so a merge rewrites
-    only the buckets the batch touches.  Replaying a batch changes nothing.
+    The table is partitioned by ranges of ids.  Ids follow landing order, so a
+    delivery touches few ranges, and a merge rewrites only those.  Replaying a
+    batch changes nothing.
     """
     incoming = latest_delivery(batch.select(*RENTAL_COLUMNS)).withColumn(
-        "bucket", F.pmod(F.xxhash64("idwypo"), F.lit(buckets)).cast("int")
+        "id_range", F.floor(F.col("idwypo") / ids_per_partition)
     )
     if not spark.catalog.tableExists(table):
-        incoming.write.partitionBy("bucket").format("parquet").saveAsTable(table)
+        incoming.hint("rebalance", "id_range").write.partitionBy("id_range").format("parquet").saveAsTable(table)
         return
     ensure_checkpoint_dir(spark)
-    touched = incoming.select("bucket").distinct()
-    stored = spark.table(table).join(touched, "bucket", "left_semi")
+    touched = incoming.select("id_range").distinct()
+    stored = spark.table(table).join(touched, "id_range", "left_semi")
     merged = latest_delivery(stored.unionByName(incoming)).checkpoint(eager=True)
-    replace_partitions(merged, table)
+    replace_partitions(merged.hint("rebalance", "id_range"), table)
 
 
 def upsert_stream(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
@@ -202,7 +203,7 @@ def upsert_stream(stream: DataFrame, table: str, checkpoint: str) -> StreamingQu
 
 
 def current_rentals(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table).drop("bucket")
+    return spark.table(table).drop("id_range")
 
 
 def write_batch_partition(spark: SparkSession, df: DataFrame, table: str, column: str = "batch_id") -> None:

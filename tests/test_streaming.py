@@ -48,16 +48,20 @@ def test_appended_rows_skip_rewrites(spark):
     assert sorted(r["idwypo"] for r in spark.table(target).collect()) == [1, 2, 3]
 
 
-def test_merge_latest_keeps_untouched_buckets_and_ignores_replays(spark):
+def test_merge_latest_keeps_untouched_files_and_ignores_replays(spark):
     table = f"merge_{random.randrange(10**9)}"
     many = delivery(spark, [row(i, 1, "a.csv") for i in range(1, 201)])
-    rs.merge_latest(spark, many, table, buckets=64)
+    rs.merge_latest(spark, many, table, ids_per_partition=50)
+    files = {f for f in spark.table(table).inputFiles() if "id_range=0/" not in f}
+    assert len(files) >= 4
     later = delivery(spark, [row(5, 3, "c.csv", dataz="2024-01-04"), row(5, 2, "b.csv"), row(500, 3, "c.csv")])
-    rs.merge_latest(spark, later, table, buckets=64)
-    rs.merge_latest(spark, later, table, buckets=64)
-    rs.merge_latest(spark, delivery(spark, [row(5, 2, "b.csv")]), table, buckets=64)
+    rs.merge_latest(spark, later, table, ids_per_partition=50)
+    rs.merge_latest(spark, later, table, ids_per_partition=50)
+    rs.merge_latest(spark, delivery(spark, [row(5, 2, "b.csv")]), table, ids_per_partition=50)
     current = {r["idwypo"]: r for r in rs.current_rentals(spark, table).collect()}
     assert len(current) == 201
+    spark.catalog.refreshTable(table)
+    assert files <= set(spark.table(table).inputFiles())
     assert current[5]["file_name"] == "c.csv" and current[5]["dataz"] == "2024-01-04"
     assert current[7]["file_name"] == "a.csv"
 
