@@ -3,16 +3,17 @@
 Frequent words are encoded as tables.  Each word explodes into its substrings of
 bounded length, an equi-join with the piece table keeps those that are pieces,
 and the pieces of a word, grouped again, are the edges of its lattice.  A Spark
-``aggregate`` folds over the positions of the word and keeps the best path to
-each (Viterbi): the path with the highest sum of piece scores.
+``aggregate`` folds the lattice by merge rank: it joins the two neighbours whose
+piece has the best score, the first of equals, until no two neighbours make a piece.
+So every word gets the ids that the model's own encoder gives it.
 
 The encoded words go to the tasks as one table of bounded size, which covers
 nearly all of a corpus.  Words outside it are rare, and so many that joining them
-would shuffle the whole corpus; tasks fold their lattices themselves, once each.
+would shuffle the whole corpus; tasks merge their characters themselves, once each.
 
-Scores decide the segmentation, as in unigram models; a model trained by merges
-can split some words otherwise than its own encoder.  Decoding restores every
-text exactly, characters without a piece included (they become byte pieces).
+Decoding restores every text exactly, characters without a piece included (they
+become byte pieces).  So does a written word-start mark, which the model's encoder
+takes for a space.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +39,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 FREQUENT_WORDS = 1 << 16
 #: Characters of a word; longer runs are cut, so that lattices stay small.
 WORD_CHARACTERS = 24
-#: The score of a byte piece: worse than any path through other pieces.
-BYTE_SCORE = -1e11
 
 _SPACE = "▁"
-_FILTER = 1 << 20  # marks of piece hashes, to look up few of the substrings
 _CLASS = np.zeros(256, np.int8)  # white space and control characters stand alone
 _CLASS[0x21:0x7F] = 2  # punctuation marks run together
 _CLASS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
@@ -50,8 +50,7 @@ _CLASS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80,
 class Pieces:
     """Pieces of a model, with a space for its word-start mark, and the 256 byte pieces.
 
-    ``hashes`` are those of all pieces, ascending, with their ``numbers`` (ids) and
-    ``weights`` (scores); ``spelling`` has the bytes of every id.
+    ``spelling`` has the bytes of every id.
     """
 
     ids: dict[str, int]
@@ -59,21 +58,10 @@ class Pieces:
     bytes_: list[int]
     spelling: list[bytes]
     longest: int
-    hashes: np.ndarray
-    numbers: np.ndarray
-    weights: np.ndarray
-    possible: np.ndarray
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys are pieces, and where in ``hashes``."""
-        maybe = np.flatnonzero(self.possible[(keys & np.uint64(_FILTER - 1)).astype(int)])
-        at = np.minimum(np.searchsorted(self.hashes, keys[maybe]), len(self.hashes) - 1)
-        found = self.hashes[at] == keys[maybe]
-        return maybe[found], at[found]
 
 
 def read_pieces(model_file: str) -> Pieces:
-    """The pieces of a model with byte fallback."""
+    """The pieces of a merge (BPE) model with byte fallback."""
     model = SentencePieceProcessor(model_file=model_file)
     ids, scores, by_byte, spelling = {}, {}, [0] * 256, []
     for i in range(model.vocab_size()):
@@ -86,16 +74,7 @@ def read_pieces(model_file: str) -> Pieces:
         else:
             ids[piece], scores[piece] = i, model.get_score(i)
             spelling.append(piece.encode())
-    longest = min(WORD_CHARACTERS + 1, max(map(len, ids), default=1))
-    texts = [piece.encode() for piece in ids]
-    ends = np.cumsum([len(t) for t in texts])
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    hashes = words.ranges(words.AS_WRITTEN, data, ends - [len(t) for t in texts], ends)
-    order = np.argsort(hashes)
-    numbers, weights = np.array(list(ids.values()))[order], np.array(list(scores.values()))[order]
-    possible = np.zeros(_FILTER, bool)
-    possible[(hashes & np.uint64(_FILTER - 1)).astype(int)] = True
-    return Pieces(ids, scores, by_byte, spelling, longest, hashes[order], numbers, weights, possible)
+    return Pieces(ids, scores, by_byte, spelling, max(map(len, ids), default=1))
 
 
 def cut_words(texts: pa.Array) -> words.Words:
@@ -134,7 +113,8 @@ def _frequent(documents: DataFrame, most: int) -> DataFrame:
             columns = [pa.array(words.signed(hashes)), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(count)]
             yield pa.RecordBatch.from_arrays(columns, ["hash", "word", "n"])
 
-    counted = documents.mapInArrow(run, "hash long, word string, n long").groupBy("hash").agg(F.sum("n").alias("n"), F.min("word").alias("word"))
+    recurring = documents.mapInArrow(run, "hash long, word string, n long").where(F.length("word") <= WORD_CHARACTERS)
+    counted = recurring.groupBy("hash").agg(F.sum("n").alias("n"), F.min("word").alias("word"))
     counted = counted.checkpoint()
     level = F.floor(F.log2("n") * 4)
     reached, least = 0, None
@@ -146,20 +126,24 @@ def _frequent(documents: DataFrame, most: int) -> DataFrame:
     return counted.where(level >= least if least is not None else F.lit(False)).select("hash", "word")
 
 
-def lattice_paths(vocabulary: DataFrame, pieces: Pieces) -> DataFrame:
-    """Rows (hash, ids): the best path through the lattice of each word (hash, word)."""
+def merged_lattices(vocabulary: DataFrame, pieces: Pieces) -> DataFrame:
+    """Rows (hash, ids): the pieces that merging leaves of each word (hash, word)."""
     spark = vocabulary.sparkSession
-    rows = [(piece, i, pieces.scores[piece]) for piece, i in pieces.ids.items()]
-    table = F.broadcast(spark.createDataFrame(rows, "piece string, id int, score double"))  # as large as the model
+    rows = [(piece, i, -pieces.scores[piece]) for piece, i in pieces.ids.items()]
+    table = F.broadcast(spark.createDataFrame(rows, "piece string, id int, rank double"))  # as large as the model
     size = F.length("word")
     starts = vocabulary.select("hash", "word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + pieces.longest, size))).alias("end"))
+    # An edge knows how many borders between neighbours lie inside it, and the sum of their positions.
+    borders = F.col("end") - F.col("start") - 1
+    total = (borders * (F.col("start") + F.col("end")) / 2).cast("int")
+    edge = F.struct(borders.alias("borders"), F.coalesce("rank", F.lit(0.0)).alias("rank"), "start", "end", total.alias("total"), "id", "piece")
     edges = (
         spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
         .join(table, "piece", "left")
         .where(F.col("id").isNotNull() | (F.col("end") == F.col("start") + 1))
         .groupBy("hash", "word")
-        .agg(F.collect_list(F.struct("end", "start", F.coalesce("score", F.lit(BYTE_SCORE)).alias("score"), F.array("id").alias("ids"), "piece")).alias("edges"))
+        .agg(F.collect_list(edge).alias("edges"))
     )
     by_byte = F.lit(pieces.bytes_)
 
@@ -168,70 +152,57 @@ def lattice_paths(vocabulary: DataFrame, pieces: Pieces) -> DataFrame:
         code = F.hex(F.encode(edge["piece"], "UTF-8"))
         places = F.sequence(F.lit(1), F.length(code), F.lit(2))
         in_bytes = F.transform(places, lambda at: F.element_at(by_byte, F.conv(code.substr(at, F.lit(2)), 16, 10).cast("int") + 1))
-        return F.when(edge["ids"][0].isNull(), in_bytes).otherwise(edge["ids"])
-
-    def extend(paths: Column, edge: Column) -> Column:
-        """Keep the best path to each position; edges come by end, then by start."""
-        before = paths[edge["start"]]
-        score = before["score"] + edge["score"]
-        path = F.array(F.struct(score.alias("score"), F.concat(before["ids"], spelled(edge)).alias("ids")))
-        return (
-            F.when(F.size(paths) == edge["end"], F.concat(paths, path))
-            .when(score > paths[edge["end"]]["score"], F.concat(F.slice(paths, F.lit(1), edge["end"]), path))
-            .otherwise(paths)
+        return F.when(edge["id"].isNull(), in_bytes).otherwise(F.array(edge["id"]))
+
+    def without(edges: Column, border: Column) -> Column:
+        """The edges left when the neighbours at a border are joined."""
+        left = F.filter(edges, lambda e: (e["start"] != border) & (e["end"] != border))
+        return F.transform(
+            left,
+            lambda e: F.when(
+                (e["start"] < border) & (border < e["end"]),
+                F.struct((e["borders"] - 1).alias("borders"), e["rank"].alias("rank"), e["start"].alias("start"), e["end"].alias("end"), (e["total"] - border).alias("total"), e["id"].alias("id"), e["piece"].alias("piece")),
+            ).otherwise(e),
         )
 
-    nothing = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    path = F.aggregate(F.array_sort("edges"), nothing, extend, lambda paths: F.element_at(paths, -1)["ids"])
-    return edges.select("hash", path.alias("ids"))
-
-
-def best_paths(found: words.Words, which: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """The same fold over the lattices of some words of a slice, all words a position at a time.
-
-    Returns the ids of all words in order, and how many each has.
-    """
-    lead = np.append(np.flatnonzero((found.data & 0xC0) != 0x80), len(found.data))
-    first = np.searchsorted(lead, found.starts[which])
-    size = np.searchsorted(lead, found.ends[which]) - first
-    order = np.argsort(-size, kind="stable")
-    first, size = first[order], size[order]
-    longest = int(size.max(initial=0))
-    score = np.full((longest + 1, len(size)), -np.inf)
-    start, piece = np.zeros((longest + 1, len(size)), np.int32), np.full((longest + 1, len(size)), -1, np.int32)
-    score[0] = 0
-    hashes = words.prefix_sums(words.AS_WRITTEN, found.data)
-    for end in range(1, longest + 1):
-        held = int(np.searchsorted(-size, -end, "right"))  # words are sorted by size
-        for begin in range(max(0, end - pieces.longest), end):
-            word, at = pieces.find(hashes(lead[first[:held] + begin], lead[first[:held] + end]))
-            reached = score[begin, word] + pieces.weights[at]
-            better = reached > score[end, word]
-            word = word[better]
-            score[end, word], start[end, word], piece[end, word] = reached[better], begin, pieces.numbers[at[better]]
-        # A character that is no piece is spelled in bytes, if no better piece ends with it.
-        by_byte = np.flatnonzero(score[end - 1, :held] + BYTE_SCORE > score[end, :held])
-        score[end, by_byte], start[end, by_byte], piece[end, by_byte] = score[end - 1, by_byte] + BYTE_SCORE, end - 1, -1
-    # Walk back from the ends; steps are numbered from the last piece on.
-    owners, steps, ids = [], [], []
-    word, end, step = np.arange(len(size)), size.copy(), 0
-    while len(word):
-        number, begin = piece[end, word], start[end, word]
-        owners.append(word[number >= 0])
-        ids.append(number[number >= 0])
-        steps.append(np.full(len(ids[-1]), step))
-        unknown = np.flatnonzero(number < 0)
-        from_, to = lead[first[word[unknown]] + begin[unknown]], lead[first[word[unknown]] + end[unknown]]
-        for back in range(1, 5):
-            own = to - back >= from_
-            owners.append(word[unknown[own]])
-            ids.append(np.array(pieces.bytes_, np.int32)[found.data[(to - back)[own]]])
-            steps.append(np.full(int(own.sum()), step + back - 1))
-        step += 4
-        end, word = begin[begin > 0], word[begin > 0]
-    owner, step, ids = (np.concatenate(x) if x else np.zeros(0, int) for x in (owners, steps, ids))
-    row = order[owner] if len(owner) else owner
-    return ids[np.lexsort((-step, row))], np.bincount(row, minlength=len(which))
+    def join_best(edges: Column, _: Column) -> Column:
+        """Join the two neighbours whose piece ranks first; an edge with one border inside joins two."""
+        border = F.array_min(F.filter(edges, lambda e: e["borders"] == 1))["total"]
+        # A list of one, so that the border is found once and not for every edge.
+        return F.transform(F.array(border), lambda at: F.when(at.isNull(), edges).otherwise(without(edges, at)))[0]
+
+    merged = F.aggregate(F.sequence(F.lit(1), size), F.col("edges"), join_best)
+    left = F.array_sort(F.transform(F.filter(merged, lambda e: e["borders"] == 0), lambda e: F.struct(e["start"].alias("start"), spelled(e).alias("ids"))))
+    return edges.select("hash", F.flatten(left["ids"]).alias("ids"))
+
+
+def merge(word: str, pieces: Pieces) -> list[int]:
+    """The ids that the same merges give one word, of any length."""
+    scores, size = pieces.scores, len(word)
+    ends, before = list(range(1, size + 1)), list(range(-1, size))  # by where a piece starts; 0: joined to the one before
+    pairs = [(-scores[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in scores]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        if not middle or middle == size or ends[middle] != end:
+            continue  # one of the two has been joined to another
+        ends[start], ends[middle], before[end] = end, 0, start
+        for left in (before[start], start):
+            if left >= 0 and ends[left] < size:
+                to = ends[ends[left]]
+                score = scores.get(word[left:to])
+                if score is not None:
+                    heappush(pairs, (-score, left, to))
+    ids, start = [], 0
+    while start < size:
+        piece = word[start : ends[start]]
+        if piece in pieces.ids:
+            ids.append(pieces.ids[piece])
+        else:
+            ids += [pieces.bytes_[b] for b in piece.encode()]
+        start = ends[start]
+    return ids
 
 
 @dataclass(frozen=True)
@@ -268,7 +239,9 @@ def _encode(texts: pa.Array, table: Encoded, pieces: Pieces) -> tuple[np.ndarray
     found = cut_words(texts)
     distinct, first, place = np.unique(words.signed(found.hashes), return_index=True, return_inverse=True)
     new = ~table.look_up(distinct)[1]
-    table = table.with_words(distinct[new], *best_paths(found, first[new], pieces))
+    data = found.data.tobytes()
+    lists = [merge(data[a:b].decode(), pieces) for a, b in zip(found.starts[first[new]], found.ends[first[new]], strict=True)]
+    table = table.with_words(distinct[new], np.fromiter(chain.from_iterable(lists), np.int32), np.array([len(ids) for ids in lists], int))
     at = table.look_up(distinct)[0][place]
     lengths = np.diff(table.bounds)[at]
     return table.ids[expand(table.bounds[at], lengths)], np.concatenate([[0], np.cumsum(lengths)])[found.bounds], table
@@ -295,7 +268,7 @@ def _encoder(documents: DataFrame, model_file: str, frequent_words: int) -> Call
     """What a task does to turn rows (id, text) into (id, ids)."""
     pieces = read_pieces(model_file)
     context = documents.sparkSession.sparkContext
-    shared = context.broadcast((_table(lattice_paths(_frequent(documents.select("text"), frequent_words), pieces)), pieces))
+    shared = context.broadcast((_table(merged_lattices(_frequent(documents.select("text"), frequent_words), pieces)), pieces))
 
     def run(batches: Batches) -> Batches:
         frequent, pieces = shared.value

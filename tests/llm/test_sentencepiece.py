@@ -1,13 +1,12 @@
-"""Encoding against the best of all segmentations, and exact round trips."""
+"""Encoding against the model's own encoder, and exact round trips."""
 
 import os
 import random
 
-import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from starlayer.llm import sentencepiece
-from starlayer.llm.words import Words
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), sentencepiece.MODEL_FILE)
 pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no tokenizer files")
@@ -18,41 +17,16 @@ TEXTS = [
 ]
 
 
-def _segmentations(word, pieces):
-    if not word:
-        yield 0.0, []
-    for size in range(1, len(word) + 1):
-        head = word[:size]
-        if head in pieces.ids:
-            own = pieces.scores[head], [pieces.ids[head]]
-        elif size == 1:
-            own = sentencepiece.BYTE_SCORE, [pieces.bytes_[b] for b in head.encode()]
-        else:
-            continue
-        for score, ids in _segmentations(word[size:], pieces):
-            yield own[0] + score, own[1] + ids
-
-
-def test_lattice_fold_finds_the_best_of_all_segmentations(spark):
-    pieces = sentencepiece.read_pieces(MODEL)
+def test_merged_words_have_the_ids_of_the_models_encoder(spark):
+    pieces, model = sentencepiece.read_pieces(MODEL), SentencePieceProcessor(model_file=MODEL)
     draw = random.Random(3)
-    samples = [" " * (i % 2) + "".join(draw.choices("aethrsoinß日", k=draw.randrange(1, 9))) for i in range(60)]
-    table = spark.createDataFrame(list(enumerate(samples)), "hash long, word string")
-    for row in sentencepiece.lattice_paths(table, pieces).collect():
-        ways = {tuple(ids): score for score, ids in _segmentations(samples[row["hash"]], pieces)}
-        assert ways[tuple(row.ids)] == pytest.approx(max(ways.values()))
-
-
-def test_words_outside_the_table_take_the_same_paths(spark):
-    words = ["antidisestablishment", "日本語x", "  ", "été", "zzzzqqq", "in", "ß"]
-    table = spark.createDataFrame(list(enumerate(words)), "hash long, word string")
-    pieces = sentencepiece.read_pieces(MODEL)
-    paths = {row["hash"]: row.ids for row in sentencepiece.lattice_paths(table, pieces).collect()}
-    data = np.frombuffer("".join(words).encode(), np.uint8)
-    ends = np.cumsum([len(w.encode()) for w in words])
-    found = Words(data, None, None, ends - [len(w.encode()) for w in words], ends, None)
-    ids, sizes = sentencepiece.best_paths(found, np.arange(len(words)), pieces)
-    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [paths[i] for i in range(len(words))]
+    samples = ["antidisestablishment", "日本語x", "  ", "été", "zzzzqqq", "in", "ß", "international", "understanding"]
+    samples += ["".join(draw.choices("aethrsoinß日 ", k=draw.randrange(1, 15))) for _ in range(80)]
+    expected = [model.encode(sample) for sample in samples]
+    table = spark.createDataFrame([(i, " " + sample) for i, sample in enumerate(samples)], "hash long, word string")
+    found = {row["hash"]: row.ids for row in sentencepiece.merged_lattices(table, pieces).collect()}
+    assert [found[i] for i in range(len(samples))] == expected
+    assert [sentencepiece.merge(" " + sample, pieces) for sample in samples] == expected
 
 
 @pytest.mark.parametrize("frequent", [0, 1 << 20])
