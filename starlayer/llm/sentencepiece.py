@@ -5,7 +5,7 @@ bounded length, an equi-join with the piece table keeps those that are pieces,
 and the pieces of a word, grouped again, are the edges of its lattice.  A Spark
 ``aggregate`` folds the lattice by merge rank: it joins the two neighbours whose
 piece has the best score, the first of equals, until no two neighbours make a piece.
-So every word gets the ids that the model's own encoder gives it.
+So every text gets the ids that the model's own encoder gives it.
 
 The encoded words go to the tasks as one table of bounded size, which covers
 nearly all of a corpus.  Words outside it are rare, and so many that joining them
@@ -37,20 +37,19 @@ from starlayer.llm.substrings import expand
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words encoded as tables and sent to the tasks, at most.
 FREQUENT_WORDS = 1 << 16
-#: Characters of a word; longer runs are cut, so that lattices stay small.
+#: Characters of a frequent word, at most; longer ones have large lattices and are left to the tasks.
 WORD_CHARACTERS = 24
 
 _SPACE = "▁"
-_CLASS = np.zeros(256, np.int8)  # white space and control characters stand alone
-_CLASS[0x21:0x7F] = 2  # punctuation marks run together
-_CLASS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
+_PAIRS = 1 << 20  # marks of character pairs
 
 
 @dataclass(frozen=True)
 class Pieces:
     """Pieces of a model, with a space for its word-start mark, and the 256 byte pieces.
 
-    ``spelling`` has the bytes of every id.
+    ``spelling`` has the bytes of every id.  ``inside`` marks the pairs of neighbouring
+    characters that some piece has (see :func:`_pairs`); a few others share their marks.
     """
 
     ids: dict[str, int]
@@ -58,6 +57,13 @@ class Pieces:
     bytes_: list[int]
     spelling: list[bytes]
     longest: int
+    inside: np.ndarray
+
+
+def _pairs(text: str) -> np.ndarray:
+    """The mark of each character with the next one."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    return (codes[:-1] * 40_503 + codes[1:]) & (_PAIRS - 1)
 
 
 def read_pieces(model_file: str) -> Pieces:
@@ -74,39 +80,40 @@ def read_pieces(model_file: str) -> Pieces:
         else:
             ids[piece], scores[piece] = i, model.get_score(i)
             spelling.append(piece.encode())
-    return Pieces(ids, scores, by_byte, spelling, max(map(len, ids), default=1))
+    inside = np.zeros(_PAIRS, bool)
+    for piece in ids:
+        inside[_pairs(piece)] = True
+    return Pieces(ids, scores, by_byte, spelling, max(map(len, ids), default=1), inside)
 
 
-def cut_words(texts: pa.Array) -> words.Words:
+def cut_words(texts: pa.Array, pieces: Pieces) -> words.Words:
     """Cut every text, a space before it, into words that leave nothing out.
 
-    A word is a run of letters and digits or of punctuation marks with the space
-    before it, or one character of white space.
+    A cut lies only between characters that no piece has side by side, so no merge
+    could cross it.  An empty text has no words.
     """
-    data, offsets = words.text_bytes(pc.binary_join_element_wise(" ", texts.fill_null(""), ""))
-    kind = _CLASS[data]
-    start = kind == 0
-    start[1:] |= (kind[1:] != kind[:-1]) & (data[:-1] != 0x20)
-    start[offsets[:-1]] = True
-    # Characters since the word began, to cut long runs between characters.
-    character = np.cumsum((data & 0xC0) != 0x80)
-    begun = np.maximum.accumulate(np.where(start, character, 0))
-    start |= ((data & 0xC0) != 0x80) & ((character - begun) % WORD_CHARACTERS == 0)
-    starts = np.flatnonzero(start)
-    ends = np.append(starts[1:], len(data))
+    texts = texts.fill_null("")
+    data, offsets = words.text_bytes(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
+    lead = np.flatnonzero((data & 0xC0) != 0x80)
+    start = np.zeros(len(data) + 1, bool)
+    start[lead[1:]] = ~pieces.inside[_pairs(data.tobytes().decode())]
+    start[offsets] = True
+    starts = np.flatnonzero(start[:-1])
+    ends = np.append(starts[1:], len(data))[: len(starts)]
     hashes = words.ranges(words.AS_WRITTEN, data, starts, ends)
     return words.Words(data, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
-def _frequent(documents: DataFrame, most: int) -> DataFrame:
+def _frequent(documents: DataFrame, most: int, pieces: Pieces) -> DataFrame:
     """The most frequent words (hash, word), at most ``most``: those above a count that few enough reach.
 
     A word counts where it recurs within a slice of texts; others aren't frequent.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
-            found = cut_words(batch.column("text"))
+            found = cut_words(batch.column("text"), shared.value)
             hashes, first, count = np.unique(found.hashes, return_index=True, return_counts=True)
             hashes, first, count = (x[count > 1] for x in (hashes, first, count))
             texts = [found.data[a:b].tobytes() for a, b in zip(found.starts[first], found.ends[first], strict=True)]
@@ -236,7 +243,7 @@ def _table(paths: DataFrame) -> Encoded:
 
 def _encode(texts: pa.Array, table: Encoded, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, Encoded]:
     """The ids of all texts, the bounds of each text's, and the table with the words it lacked."""
-    found = cut_words(texts)
+    found = cut_words(texts, pieces)
     distinct, first, place = np.unique(words.signed(found.hashes), return_index=True, return_inverse=True)
     new = ~table.look_up(distinct)[1]
     data = found.data.tobytes()
@@ -268,7 +275,7 @@ def _encoder(documents: DataFrame, model_file: str, frequent_words: int) -> Call
     """What a task does to turn rows (id, text) into (id, ids)."""
     pieces = read_pieces(model_file)
     context = documents.sparkSession.sparkContext
-    shared = context.broadcast((_table(merged_lattices(_frequent(documents.select("text"), frequent_words), pieces)), pieces))
+    shared = context.broadcast((_table(merged_lattices(_frequent(documents.select("text"), frequent_words, pieces), pieces)), pieces))
 
     def run(batches: Batches) -> Batches:
         frequent, pieces = shared.value
@@ -304,7 +311,7 @@ def _decoder(spark: SparkSession, model_file: str) -> Callable[[Batches], Batche
 def encode(documents: DataFrame, *, model_file: str, id: str = "doc_id", text: str = "text", frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Per document row: its id and ``ids``, the pieces of its text.
 
-    A null text has null ids, an empty one the ids of a single space.  Repeated
+    A null text has null ids, an empty one none.  Repeated
     rows each get a row; very long texts are encoded whole.
     """
     documents = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))

@@ -29,6 +29,16 @@ def test_merged_words_have_the_ids_of_the_models_encoder(spark):
     assert [sentencepiece.merge(" " + sample, pieces) for sample in samples] == expected
 
 
+@pytest.mark.parametrize("frequent", [0, 1 << 20])
+def test_texts_have_the_ids_of_the_models_encoder(spark, frequent):
+    model = SentencePieceProcessor(model_file=MODEL)
+    long_runs = ["0123456789abcdef" * 9, "internationalisation" * 8, "-" * 99, " " * 77 + "a" + " " * 40, "разработка" * 7, "the same words, the same words"]
+    texts = [text for text in TEXTS if text != "▁mark"] + long_runs  # the encoder takes a written mark for a space
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.ids for r in sentencepiece.encode(table, model_file=MODEL, frequent_words=frequent).collect()}
+    assert found == {i: None if text is None else model.encode(text) for i, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("frequent", [0, 1 << 20])
 def test_every_text_survives_the_round_trip(spark, frequent):
     table = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, ids int")
