@@ -2,10 +2,15 @@
 
 Lines are compared by hash.  A line that occurs once in each of several documents
 is rare enough to anchor an alignment: it pairs every later document with the
-first one that has it.  So a line that a third of all documents share costs one
-pair per document, not one per two documents.  Each pair is aligned by patience
+first one that has it.  So a line that a third of all documents share costs about
+one pair per document, not one per two documents.  Each pair is aligned by patience
 diff, anchored at lines that are unique on both sides and grown over equal
 neighbours, and the later document loses the aligned blocks.
+
+The first holder may have a line in another order.  Lines that stay are paired with
+a few more of their earlier holders, then with four times as many, until they are
+aligned or no earlier holder is left.  Equal documents lose everything but the first,
+also where each of their lines repeats.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,20 +83,41 @@ def shared_lines(documents: DataFrame, *, id: str = "doc_id", text: str = "text"
         .checkpoint()
     )
     once = hashed.select("id", F.explode("lines").alias("line")).where("line is not null").groupBy("id", "line").count().where("count = 1")
-    first = once.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("line", "first")
-    pairs = once.join(first, "line").where("first < id").select("first", "id").distinct()
-    both = pairs.join(hashed, "id").join(hashed.toDF("first", "earlier"), "first").select("id", "lines", "earlier")
+    first = once.groupBy("line").agg(F.min("id").alias("first"), F.count("id").alias("holders")).where("holders > 1")
+    shared = once.join(first, "line").select("id", "line", "first", F.ceil(F.log2("holders")).cast("int").alias("bits")).checkpoint()
+    text_hashes = hashed.where(F.exists("lines", lambda line: line.isNotNull())).select("id", F.xxhash64("lines").alias("all"))
+    copies = text_hashes.join(text_hashes.groupBy("all").agg(F.min("id").alias("first")), "all").select("first", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed = []
+            removed, gone = [], []
             for row in range(batch.num_rows):
-                removed.append(aligned(batch.column("earlier")[row].as_py(), batch.column("lines")[row].as_py()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(removed, pa.list_(pa.int32()))], ["id", "removed"])
-
-    found = both.mapInArrow(run, f"id {dict(hashed.dtypes)['id']}, removed array<int>")
+                earlier, later = batch.column("earlier")[row].as_py(), batch.column("lines")[row].as_py()
+                removed.append(list(range(len(later))) if earlier == later else aligned(earlier, later))
+                gone.append([later[at] for at in removed[-1]])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(removed, pa.list_(pa.int32())), pa.array(gone, pa.list_(pa.int64()))], ["id", "removed", "gone"])
+
+    def align(pairs: DataFrame) -> DataFrame:
+        """Rows (id, removed, gone): positions and hashes of the lines aligned in each pair (first, id)."""
+        both = pairs.where("first < id").distinct().join(hashed, "id").join(hashed.toDF("first", "earlier"), "first").select("id", "lines", "earlier")
+        return both.mapInArrow(run, f"id {dict(hashed.dtypes)['id']}, removed array<int>, gone array<long>").checkpoint()
+
+    found = [align(shared.select("first", "id").unionByName(copies))]
+    left, tries = shared.where("first < id"), 0
+    while True:
+        left = left.join(found[-1].select("id", F.explode("gone").alias("line")).distinct(), ["id", "line"], "left_anti").checkpoint()
+        bits = left.agg(F.max("bits")).first()[0]
+        if bits is None or (tries and bits <= 2 * tries):
+            break  # every line is aligned, or all its earlier holders were tried
+        tries += 1
+        # Holders whose hash ends in enough zero bits: about 4 of a line, then 16, and at last all.
+        holders = shared.select(F.col("id").alias("holder"), "line").join(left.select("line").distinct(), "line", "left_semi")
+        zeros = "xxhash64(holder) & (shiftleft(1L, greatest(bits - {}, 0)) - 1) = 0"
+        new = F.expr(zeros.format(2 * tries)) & (F.lit(tries == 1) | ~F.expr(zeros.format(2 * tries - 2)))
+        found.append(align(left.join(holders, "line").where((F.col("holder") < F.col("id")) & (F.col("holder") != F.col("first")) & new).select(F.col("holder").alias("first"), "id")))
     # Of one document, at most its own lines are collected.
-    return found.select("id", F.explode("removed").alias("at")).groupBy("id").agg(F.collect_set("at").alias("removed"))
+    every = reduce(DataFrame.unionByName, found)
+    return every.select("id", F.explode("removed").alias("at")).groupBy("id").agg(F.collect_set("at").alias("removed"))
 
 
 def without_shared_lines(documents: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
