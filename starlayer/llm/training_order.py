@@ -109,7 +109,7 @@ def in_training_order(sequences: DataFrame, *, key: int = KEY, shard_sequences:
             )
 
     placed = sequences.mapInArrow(run, f"shard int, slot long, first_id {dict(sequences.dtypes)['first_id']}, tokens binary")
-    return placed.repartitionByRange(max(1, -(-size // shard_sequences)), "shard").sortWithinPartitions("slot")
+    return placed.repartitionByRange(max(1, -(-size // shard_sequences)), "shard").sortWithinPartitions("shard", "slot")
 
 
 def write_shards(ordered: DataFrame, folder: str) -> None:
@@ -128,10 +128,32 @@ def read_shard(spark: SparkSession, folder: str, shard: int, length: int = SEQUE
     )
 
 
+def read_shards(spark: SparkSession, folder: str, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """Rows (shard, slot, tokens) of every written shard, in no order."""
+    stride = length * 2 + 1
+    files = spark.read.schema("path string, modificationTime timestamp, length long, content binary, shard int").format("binaryFile").load(folder)
+    places = F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1)
+    record = F.expr(f"transform(places, at -> struct(shard * {shard_sequences}L + at AS slot, substring(content, at * {stride} + 1, {length * 2}) AS tokens))")
+    return files.where("length > 0").withColumn("places", places).select("shard", F.inline(record))
+
+
+def write_training_sequences(
+    documents: DataFrame, ranks: dict[bytes, int], folder: str, *, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
+) -> DataFrame:
+    """Write the shards of a corpus to ``folder``/shards; rows (shard, slot, first_id, tokens) as read back, in training order."""
+    spark = documents.sparkSession
+    token_sequences(documents, ranks, length=length).write.option("compression", "zstd").parquet(f"{folder}/packed")
+    packed = spark.read.parquet(f"{folder}/packed")
+    write_shards(in_training_order(packed, shard_sequences=shard_sequences), f"{folder}/shards")
+    # Shards hold tokens only; the ids of the documents come from the packed table.
+    first = in_training_order(packed.withColumn("tokens", F.lit(b"")), shard_sequences=shard_sequences).select("slot", "first_id")
+    if first.isEmpty():
+        return first.select(F.lit(0).alias("shard"), "slot", "first_id", F.lit(b"").alias("tokens"))
+    written = read_shards(spark, f"{folder}/shards", length, shard_sequences)
+    return written.join(first, "slot").select("shard", "slot", "first_id", "tokens").orderBy("slot")
+
+
 def training_sequences(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
-    """Every token sequence of the corpus with its shard and slot, in training order."""
+    """Every token sequence of the corpus with its shard and slot, read from the written shards in training order."""
     path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], f"{VOCABULARY}.tiktoken")
-    written = f"{new_run_folder(spark, 'sequences')}/packed"
-    sequences = token_sequences(spark.read.parquet(f"{folder}/documents.parquet"), read_ranks(path))
-    sequences.write.option("compression", "zstd").parquet(written)
-    return in_training_order(spark.read.parquet(written))
+    return write_training_sequences(spark.read.parquet(f"{folder}/documents.parquet"), read_ranks(path), new_run_folder(spark, "sequences"))

@@ -40,3 +40,13 @@ def test_shards_hold_every_token_once_at_fixed_strides(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     t.token_sequences(spark.createDataFrame([], "doc_id long, text string"), RANKS).write.parquet(f"{tmp_path}/packed")
     assert t.in_training_order(spark.read.schema("part int, place long, first_id long, tokens binary").parquet(f"{tmp_path}/packed")).count() == 0
+
+
+def test_the_corpus_is_written_and_read_back_from_its_shards(spark, tmp_path):
+    documents = spark.createDataFrame([(i, "ab c" * i) for i in range(60)], "doc_id long, text string")
+    rows = t.write_training_sequences(documents, RANKS, str(tmp_path), length=16, shard_sequences=10).collect()
+    ordered = t.in_training_order(spark.read.parquet(f"{tmp_path}/packed"), shard_sequences=10).collect()
+    assert len(rows) > 100 and rows == ordered
+    files = sorted(tmp_path.glob("shards/shard=*/part-*"))
+    assert len(files) == -(-len(rows) // 10) and sum(f.stat().st_size for f in files) == 33 * len(rows)
+    assert t.write_training_sequences(documents.where("false"), RANKS, f"{tmp_path}/none").count() == 0
