@@ -14,15 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starlayer.operators.denormalize import denormalize
 from starlayer.plans.model import GOLD_TABLES, RELATIONSHIPS
 from starlayer.sources.lakehouse import Lakehouse
-from starlayer.streaming.ingest import WRITE_KIND, appended_rows
+from starlayer.streaming.ingest import appended_rows
 
 
 def _lookups(lake: Lakehouse, names: list[str]) -> dict[str, DataFrame]:
-    out = {}
-    for name in names:
-        df = lake.read("silver", name)
-        out[name] = df.drop(WRITE_KIND) if WRITE_KIND in df.columns else df
-    return out
+    return {name: lake.read("silver", name) for name in names}
 
 
 def stream_gold_table(lake: Lakehouse, name: str) -> StreamingQuery:

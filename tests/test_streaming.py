@@ -48,6 +48,25 @@ def test_appended_rows_skip_rewrites(spark):
     assert sorted(r["idwypo"] for r in spark.table(target).collect()) == [1, 2, 3]
 
 
+def test_a_rewrite_keeps_appends_that_no_stream_has_read(spark):
+    lk = lake(spark, "pending")
+    lk.create_layer("bronze")
+    source, target = lk.table("bronze", "src"), lk.table("bronze", "dst")
+    first, second = delivery(spark, [row(1, 1, "a.csv")]), delivery(spark, [row(2, 2, "b.csv")])
+
+    def run():
+        stream = appended_rows(spark, source).writeStream.option("checkpointLocation", lk.checkpoint("bronze", "dst"))
+        stream.trigger(availableNow=True).toTable(target).awaitTermination()
+
+    append_rows(first, source)
+    run()
+    append_rows(second, source)
+    rewrite_rows(first, source)
+    run()
+    assert sorted(r["idwypo"] for r in spark.table(target).collect()) == [1, 2]
+    assert [r["idwypo"] for r in spark.table(source).collect()] == [1]
+
+
 def test_merge_latest_keeps_untouched_files_and_ignores_replays(spark):
     table = f"merge_{random.randrange(10**9)}"
     many = delivery(spark, [row(i, 1, "a.csv") for i in range(1, 201)])
