@@ -1,22 +1,20 @@
 """Remove long passages that an earlier document already has.
 
-Every run of ``window`` words is a suffix of its document, followed ``window``
-words deep into a suffix tree.  The tree is split by prefix and kept as tables,
-so that no group of suffixes has to fit one task:
-
-1. Neighbouring suffixes enter the tree under one prefix of ``prefix_words``
-   words, the one with the smallest hash inside each of their windows.  The
-   choice depends on the window's words alone, so equal windows meet under equal
-   prefixes wherever they occur.
-2. A prefix that always continues the same way is a single edge of the tree, and
-   all windows along it are one node.  Most prefixes, copies included, end here.
-3. A prefix that branches is followed further, window by window, to nodes of the
-   full depth.
-
-Nodes hold the smallest document id below them, an aggregate that combines before
+Every run of ``window`` words is compared by hash with those of other documents.
+The runs are grouped by prefix first, so that few of them are shuffled:
+
+1. Neighbouring windows share one prefix of ``prefix_words`` words, the one with
+   the smallest hash inside each of them.  The choice depends on the window's
+   words alone, so equal windows meet under equal prefixes wherever they occur.
+2. A prefix that always continues the same way stands for all windows along it.
+   Most prefixes, copies included, end here.
+3. Under a prefix that continues in several ways, each window is looked up by its
+   own hash.
+
+Groups hold the smallest document id in them, an aggregate that combines before
 each shuffle, so a passage shared by a third of all documents costs one row per
-task.  A node of full depth whose smallest id is below a document's own is a
-repeat that this document loses.
+task.  A window whose smallest id is below a document's own is a repeat that this
+document loses.
 """
 
 from __future__ import annotations
