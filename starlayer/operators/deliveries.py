@@ -66,7 +66,8 @@ def landing_batches(df: DataFrame, order: str = "file_time", parts: int = 3) ->
 
     Cut points are approximate quantiles of ``order`` (a mergeable summary, not
     a sort); every row lands in exactly one batch, and equal values never
-    straddle two batches.  Rows without an ``order`` value are in the first.
+    straddle two batches.  Rows without an ``order`` value are in the first.  With
+    fewer values than ``parts``, the last batches are empty.
     """
     if parts <= 1:
         return [df]
@@ -82,4 +83,4 @@ def landing_batches(df: DataFrame, order: str = "file_time", parts: int = 3) ->
         if low is None:
             cond = cond | F.col(order).isNull()
         batches.append(df.where(cond))
-    return batches
+    return batches + [df.where(F.lit(False))] * (parts - len(batches))

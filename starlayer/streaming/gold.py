@@ -14,17 +14,24 @@ from pyspark.sql.streaming import StreamingQuery
 from starlayer.operators.denormalize import denormalize
 from starlayer.plans.model import GOLD_TABLES, RELATIONSHIPS
 from starlayer.sources.lakehouse import Lakehouse
-from starlayer.streaming.ingest import appended_rows
+from starlayer.streaming.ingest import appended_rows, start_append_log
 
 
 def _lookups(lake: Lakehouse, names: list[str]) -> dict[str, DataFrame]:
     return {name: lake.read("silver", name) for name in names}
 
 
+def _new_roots(lake: Lakehouse, root: str) -> DataFrame:
+    """Rows appended to a silver table as a stream, whatever has replaced the table since."""
+    table = lake.table("silver", root)
+    start_append_log(lake.spark, table)
+    return appended_rows(lake.spark, table)
+
+
 def stream_gold_table(lake: Lakehouse, name: str) -> StreamingQuery:
     """Append the gold rows for silver root rows appended since the last run."""
     root, joined = GOLD_TABLES[name]
-    stream = appended_rows(lake.spark, lake.table("silver", root))
+    stream = _new_roots(lake, root)
     if joined:
         stream = denormalize(root, stream, _lookups(lake, joined), RELATIONSHIPS)
     lake.create_layer("gold")
@@ -52,7 +59,7 @@ def stream_set_rollup(lake: Lakehouse, name: str = "d_movies", target: str = "d_
     lookups and overwrites it, which is idempotent if a batch is retried.
     """
     root, joined = GOLD_TABLES[name]
-    stream = appended_rows(lake.spark, lake.table("silver", root))
+    stream = _new_roots(lake, root)
     distinct_roots = stream.groupBy(*stream.columns).count()
     lookups = _lookups(lake, joined)
     lake.create_layer("gold")
