@@ -3,7 +3,8 @@
 Documents become token ids, an end mark after each, packed into sequences of equal
 length.  A keyed permutation gives every sequence its slot: a Feistel network over
 the next power of four, walked until it lands on an existing slot.  It needs no
-sort by random numbers and no table, and the same key always gives the same order.
+sort by random numbers and no table, and a key always gives the same packed sequences
+the same order.
 
 Slots are dealt by range, so each shard holds consecutive slots, every record has
 the same number of bytes, and a reader finds slot ``s`` of a shard at
@@ -29,6 +30,8 @@ SEQUENCE_TOKENS = 2048
 #: Sequences in a shard.
 SHARD_SEQUENCES = 4096
 KEY = 20240607
+# Bytes of the id before each record's tokens, the id that stands for null, and records cut out together.
+_ID_BYTES, _NO_ID, _BLOCK = 8, -(2**63), 64
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -112,48 +115,50 @@ def in_training_order(sequences: DataFrame, *, key: int = KEY, shard_sequences:
     return placed.repartitionByRange(max(1, -(-size // shard_sequences)), "shard").sortWithinPartitions("shard", "slot")
 
 
-def write_shards(ordered: DataFrame, folder: str) -> None:
-    """One file per shard, ``shard=<n>``: each record is the tokens and a line feed."""
-    lines = ordered.select("shard", F.col("tokens").cast("string").alias("value"))  # the bytes as they are
-    lines.write.partitionBy("shard").text(folder)
+def _stride(length: int) -> int:
+    return _ID_BYTES + length * 2 + 1
 
 
-def read_shard(spark: SparkSession, folder: str, shard: int, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Rows (record, tokens) of a shard, ``tokens`` as bytes."""
-    stride = length * 2 + 1
-    files = spark.read.format("binaryFile").load(f"{folder}/shard={shard}")
-    records = F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1)
-    return files.where("length > 0").select("content", F.explode(records).alias("record")).select(
-        "record", F.expr(f"substring(content, record * {stride} + 1, {length * 2})").alias("tokens")
-    )
+def write_shards(ordered: DataFrame, folder: str) -> None:
+    """One file per shard, ``shard=<n>``: each record is the first document's id, the tokens and a line feed.
+
+    Ids are integers in eight bytes, big-endian; a null id is the lowest of them.
+    """
+    id = F.unhex(F.lpad(F.hex(F.coalesce(F.col("first_id").cast("long"), F.lit(_NO_ID))), 2 * _ID_BYTES, "0"))
+    lines = ordered.select("shard", F.concat(id, "tokens").cast("string").alias("value"))  # the bytes as they are
+    lines.write.partitionBy("shard").text(folder)
 
 
 def read_shards(spark: SparkSession, folder: str, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """Rows (shard, slot, tokens) of every written shard, in no order."""
-    stride = length * 2 + 1
-    files = spark.read.schema("path string, modificationTime timestamp, length long, content binary, shard int").format("binaryFile").load(folder)
-    places = F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1)
-    record = F.expr(f"transform(places, at -> struct(shard * {shard_sequences}L + at AS slot, substring(content, at * {stride} + 1, {length * 2}) AS tokens))")
-    return files.where("length > 0").withColumn("places", places).select("shard", F.inline(record))
+    """Rows (shard, slot, first_id, tokens) of every written shard; the slots of a shard follow each other.
+
+    A shard is first cut into blocks and these into records, since each cut copies what it is made from.
+    """
+    stride = _stride(length)
+    shard = F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("int")  # an empty corpus has no shard folders
+    files = spark.read.format("binaryFile").load(folder).withColumn("shard", shard)
+    starts = F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1, F.lit(_BLOCK))
+    cut = F.expr(f"transform(starts, at -> struct(shard * {shard_sequences}L + at AS slot, substring(content, at * {stride} + 1, {_BLOCK * stride}) AS block))")
+    blocks = files.where("length > 0").withColumn("starts", starts).select("shard", F.inline(cut))
+    places = F.sequence(F.lit(0), (F.length("block") / stride).cast("int") - 1)
+    records = blocks.select("shard", "slot", "block", F.explode(places).alias("at"))
+    start = f"at * {stride} + 1"
+    id = F.expr(f"cast(conv(hex(substring(block, {start}, {_ID_BYTES})), 16, -10) as long)")
+    tokens = F.expr(f"substring(block, {start} + {_ID_BYTES}, {length * 2})")
+    return records.select("shard", (F.col("slot") + F.col("at")).alias("slot"), F.nullif(id, F.lit(_NO_ID)).alias("first_id"), tokens.alias("tokens"))
 
 
 def write_training_sequences(
     documents: DataFrame, ranks: dict[bytes, int], folder: str, *, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
 ) -> DataFrame:
-    """Write the shards of a corpus to ``folder``/shards; rows (shard, slot, first_id, tokens) as read back, in training order."""
+    """Write the shards of a corpus to ``folder``/shards; rows (shard, slot, first_id, tokens) as read back."""
     spark = documents.sparkSession
     token_sequences(documents, ranks, length=length).write.option("compression", "zstd").parquet(f"{folder}/packed")
-    packed = spark.read.parquet(f"{folder}/packed")
-    write_shards(in_training_order(packed, shard_sequences=shard_sequences), f"{folder}/shards")
-    # Shards hold tokens only; the ids of the documents come from the packed table.
-    first = in_training_order(packed.withColumn("tokens", F.lit(b"")), shard_sequences=shard_sequences).select("slot", "first_id")
-    if first.isEmpty():
-        return first.select(F.lit(0).alias("shard"), "slot", "first_id", F.lit(b"").alias("tokens"))
-    written = read_shards(spark, f"{folder}/shards", length, shard_sequences)
-    return written.join(first, "slot").select("shard", "slot", "first_id", "tokens").orderBy("slot")
+    write_shards(in_training_order(spark.read.parquet(f"{folder}/packed"), shard_sequences=shard_sequences), f"{folder}/shards")
+    return read_shards(spark, f"{folder}/shards", length, shard_sequences)
 
 
 def training_sequences(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
-    """Every token sequence of the corpus with its shard and slot, read from the written shards in training order."""
+    """Every token sequence of the corpus with its shard and slot, read from the written shards."""
     path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], f"{VOCABULARY}.tiktoken")
     return write_training_sequences(spark.read.parquet(f"{folder}/documents.parquet"), read_ranks(path), new_run_folder(spark, "sequences"))

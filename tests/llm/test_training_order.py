@@ -25,10 +25,8 @@ def test_shards_hold_every_token_once_at_fixed_strides(spark, tmp_path):
     rows = ordered.collect()
     assert [r.slot for r in rows] == list(range(len(rows)))
     t.write_shards(ordered, f"{tmp_path}/shards")
-    records = []
-    for shard in range(-(-len(rows) // 10)):
-        records += [bytes(r.tokens) for r in t.read_shard(spark, f"{tmp_path}/shards", shard, 16).orderBy("record").collect()]
-    assert records == [bytes(r.tokens) for r in rows]
+    assert t.read_shards(spark, f"{tmp_path}/shards", 16, 10).orderBy("slot").collect() == rows
+    records = [bytes(r.tokens) for r in rows]
     index = t.permute(np.arange(len(rows)), len(rows), t.KEY)
     stream = np.concatenate([np.frombuffer(records[slot], "<u2") for slot in index])
     encode = encoding(RANKS).encode_ordinary
@@ -43,10 +41,10 @@ def test_empty_table(spark, tmp_path):
 
 
 def test_the_corpus_is_written_and_read_back_from_its_shards(spark, tmp_path):
-    documents = spark.createDataFrame([(i, "ab c" * i) for i in range(60)], "doc_id long, text string")
-    rows = t.write_training_sequences(documents, RANKS, str(tmp_path), length=16, shard_sequences=10).collect()
-    ordered = t.in_training_order(spark.read.parquet(f"{tmp_path}/packed"), shard_sequences=10).collect()
-    assert len(rows) > 100 and rows == ordered
+    documents = spark.createDataFrame([(None if i == 50 else i - 30, "ab c" * i) for i in range(120)], "doc_id long, text string")
+    rows = t.write_training_sequences(documents, RANKS, str(tmp_path), length=16, shard_sequences=150).orderBy("slot").collect()
+    ordered = t.in_training_order(spark.read.parquet(f"{tmp_path}/packed"), shard_sequences=150).collect()
+    assert len(rows) > 1000 and rows == ordered and {None, -10, 60} <= {r.first_id for r in rows}
     files = sorted(tmp_path.glob("shards/shard=*/part-*"))
-    assert len(files) == -(-len(rows) // 10) and sum(f.stat().st_size for f in files) == 33 * len(rows)
+    assert len(files) == -(-len(rows) // 150) and sum(f.stat().st_size for f in files) == (8 + 32 + 1) * len(rows)
     assert t.write_training_sequences(documents.where("false"), RANKS, f"{tmp_path}/none").count() == 0
