@@ -279,18 +279,19 @@ def contaminated_spans(
     a row; an item id given twice is one item.
     """
     context = documents.sparkSession.sparkContext
-    carried = [F.struct(*carry).alias("carried")] if carry else []
+    beside = [name for name in carry if name != text]  # the text is sent once, not in the struct too
+    carried = [F.struct(*beside).alias("carried")] if beside else []
     found = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), *carried)
     blocks = [context.broadcast(block) for block in _blocks(benchmark, item, item_text, phrase_words, block_bytes)]
     for number, block in enumerate(blocks):
-        found = _search(found, block, number, keep_text=number < len(blocks) - 1)
+        found = _search(found, block, number, keep_text=text in carry or number < len(blocks) - 1)
 
     def every(name: str) -> Column:
         return F.flatten(F.array(*(F.col(f"{name}_{i}") for i in range(len(blocks)))))
 
     return found.select(
         F.col("id").alias(id),
-        *(["carried"] if carry else []),
+        *([F.struct(*(F.col("text").alias(c) if c == text else F.col("carried")[c] for c in carry)).alias("carried")] if carry else []),
         F.col("n_words_0").alias("n_words"),
         F.array_sort(every("spans")).alias("spans"),
         F.array_sort(F.array_distinct(F.array_compact(every("items")))).alias("items"),

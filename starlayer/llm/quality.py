@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,10 +138,14 @@ def quality_scores(
     score; without labels of both kinds everything is accepted.
     """
     model = documents.sparkSession.sparkContext.broadcast(_train(documents, labels, id, text, label, training_rows))
-    rows = documents.select(F.struct(*documents.columns).alias("document"), F.col(text).alias("text"))
+    rows, position = documents.select(F.struct(*documents.columns).alias("document")), documents.columns.index(text)
+
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        document = batch.column("document")  # its text is a view, so no text is sent or held twice
+        return pa.RecordBatch.from_arrays([document, pc.struct_field(document, position)], ["document", "text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches, "text"):
+        for batch in words.slices(map(with_text, batches), "text"):
             score = model.value.scores(features(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(score)], ["document", "score"])
 
