@@ -28,6 +28,9 @@ TRAINING_ROWS = 20_000
 BUCKETS = 1 << 20
 #: Terms with a weight, at most.
 TERMS = 4096
+#: Chi-squared from which a term's frequency differs between the labels by more than
+#: chance (one term in a thousand would by chance).  Weaker terms drown the telling ones.
+TELLING = 10.83
 FACTORS = 4
 #: Bytes at the start of a word that make terms of their own, for inflected forms.
 BEGINNINGS = (5, 7)
@@ -87,7 +90,7 @@ def _choose(buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> np.n
     expected = every * labels.mean()
     difference = np.where(every >= 3, (toxic - expected) ** 2 / np.maximum(expected * (1 - labels.mean()), 1e-9), 0)
     best = np.argsort(-difference, kind="stable")[:TERMS]
-    return best[difference[best] > 4]
+    return best[difference[best] > TELLING]
 
 
 def fit(buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Model:

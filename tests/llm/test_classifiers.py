@@ -1,17 +1,27 @@
 """Held-out accuracy of both classifiers on sample documents, and odd rows."""
 
-import pytest
+from pyspark.sql import functions as F
 
 from starlayer.llm import quality, toxicity
 
 
-@pytest.mark.parametrize(("score", "label", "least"), [(quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.85)])
-def test_held_out_accuracy(spark, sample_dir, score, label, least):
-    folder = sample_dir.replace("sf0.001", "sf0.01")
+def _held_out(spark, folder, score, label):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    rows = score(spark, folder).join(labels, "doc_id").where("held_out").select("predicted", label, "score").collect()
+    rows = score(spark, folder).join(labels, "doc_id").where("held_out").select("predicted", F.col(label).alias("label"), "score").collect()
     assert all(0 <= r.score <= 1 for r in rows)
-    assert sum(r.predicted == r[label] for r in rows) >= least * len(rows)
+    return rows
+
+
+def test_held_out_quality(spark, sample_dir):
+    rows = _held_out(spark, sample_dir.replace("sf0.001", "sf0.01"), quality.document_quality, "quality")
+    assert sum(r.predicted == r.label for r in rows) >= 0.95 * len(rows)
+
+
+def test_held_out_toxic_documents_are_found(spark, sample_dir):
+    rows = _held_out(spark, sample_dir.replace("sf0.001", "sf0.1"), toxicity.document_toxicity, "toxic")
+    toxic, flagged = sum(r.label == 1 for r in rows), sum(r.predicted for r in rows)
+    found = sum(r.predicted == r.label == 1 for r in rows)
+    assert found >= 0.8 * toxic and found >= 0.9 * flagged > 0, (found, toxic, flagged)
 
 
 def test_missing_texts_and_labels(spark):
