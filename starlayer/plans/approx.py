@@ -58,23 +58,33 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     )
 
 
+#: Share of all items, times the entries tracked, by which a frequent-items sketch can be wrong.
+SKETCH_ERROR = 3.5
+
+
 def approx_heavy_hitter_titles(spark: SparkSession, folder: str, k: int = 20, tracked: int = 100_000) -> DataFrame:
     """The ``k`` titles with most rented items, without counting every title.
 
     A frequent-items sketch of ``tracked`` entries reads every item and proposes ten
-    times ``k`` titles; it can't miss one that holds more than a few items per
-    ``tracked``.  Only these are then counted, so the counts reported are exact.
+    times ``k`` titles, which are then counted exactly.  How many items a title that it
+    didn't propose can have follows from the sketch's error.  If that reaches the last
+    title reported, as with very many titles of similar size, all titles are counted.
     """
     items = distinct_items(read_export(spark, folder, "etlwypo_nos"), read_export(spark, folder, "etlwypo"))
     copies = copy_films(spark, folder)
     titles = film_titles(spark, folder)
     rented = film_of_items(items, copies).join(titles, "idfilm")
-    top = rented.agg(F.expr(f"approx_top_k(title, {10 * k}, {tracked})").alias("top"))
-    candidates = top.select(F.explode("top").alias("t")).select("t.item").withColumnRenamed("item", "title")
-    counts = (
-        items_per_film(items, copies)
-        .join(titles.join(candidates, "title", "left_semi"), "idfilm")
-        .groupBy("title")
-        .agg(F.sum("items").cast("double").alias("items"))
-    )
-    return counts.orderBy(F.col("items").desc(), F.col("title")).limit(k)
+    top, total = rented.agg(F.expr(f"approx_top_k(title, {10 * k}, {tracked})"), F.count("*")).first()
+    top = top or []
+    unseen = max(SKETCH_ERROR * total / tracked, top[-1]["count"] if len(top) == 10 * k else 0)
+
+    def ranked(titles: DataFrame) -> DataFrame:
+        counts = items_per_film(items, copies).join(titles, "idfilm").groupBy("title").agg(F.sum("items").cast("double").alias("items"))
+        return counts.orderBy(F.col("items").desc(), F.col("title")).limit(k)
+
+    proposed = spark.createDataFrame([(row["item"],) for row in top], "title string")
+    best = ranked(titles.join(F.broadcast(proposed), "title", "left_semi"))
+    rows = best.collect()  # k rows at most
+    if (rows[-1]["items"] if len(rows) == k else 1) > unseen:
+        return spark.createDataFrame(rows, best.schema)
+    return ranked(titles)

@@ -132,6 +132,15 @@ def test_code_page_reader(spark):
     assert rows == [("007", "Żółć"), ("2", None), ("3", None), ("4", None), ("5", "x"), ("6", "a, b"), ("7", " pad ")]
     raw = read_csv_raw(spark, folder, width=3).collect()
     assert raw[0]["_c0"] == "id" and raw[0]["file_name"] == "t.csv" and len(raw) == 8
+    assert len(read_csv_raw(spark, folder, width=4).collect()) == 8
+
+
+@pytest.mark.parametrize("line", ["1,2,3", "1,,3", '"a, b",2,3', "1,2,"])
+def test_raw_reader_refuses_to_lose_fields(spark, tmp_path, line):
+    (tmp_path / "t.csv").write_text(f'id,name\n"x, ""y""",\n7\n{line}\n')
+    with pytest.raises(Exception, match="more than 2 fields"):
+        read_csv_raw(spark, str(tmp_path), width=2).collect()
+    assert len(read_csv_raw(spark, str(tmp_path), width=3).collect()) == 4
 
 
 def test_landed_file_lines(spark):

@@ -90,3 +90,8 @@ def test_heavy_hitters_are_the_top_titles(spark, odd_dir):
     assert all(abs(v - counts[t]) <= 0.02 * counts[t] for t, v in got.items())
     assert {t for t, c in counts.items() if c >= 1.05 * c20} <= got.keys()
     assert not {t for t in got if counts[t] < 0.95 * c20}
+
+
+def test_heavy_hitters_of_a_sketch_that_is_too_small_are_counted_exactly(spark, odd_dir):
+    exact = rows_of(approx.approx_heavy_hitter_titles(spark, odd_dir, k=2))
+    assert rows_of(approx.approx_heavy_hitter_titles(spark, odd_dir, k=2, tracked=20)) == exact
