@@ -3,9 +3,11 @@ and the distinct rented items.
 
 A rental id can be delivered many times (re-deliveries, corrections, a row
 written twice in its file).  Picking one version per id is an aggregate with
-``max_by``/``min_by`` over the (file_time, file_name) order: it aggregates
-partially on the map side, so even an id delivered millions of times costs one
-small state per task rather than a sorted group.
+``max_by``/``min_by`` over the (file_time, file_name) order, so a group costs one
+small state, however large it is.
+
+Most rentals are delivered once.  Aggregating them before the shuffle would save little
+and hold a whole file split in each task, so rows are first dealt out by rental id.
 """
 
 from __future__ import annotations
@@ -23,8 +25,11 @@ def _pick(df: DataFrame, key: str, order: Sequence[str], latest: bool, columns:
     row = F.struct(*[F.col(c) for c in others])
     rank = F.struct(*[F.col(c) for c in order])
     chosen = F.max_by(row, rank) if latest else F.min_by(row, rank)
+    needed = dict.fromkeys([key, *others, *order])
     return (
         df.where(F.col(key).isNotNull())
+        .select(*needed)
+        .repartition(key)
         .groupBy(key)
         .agg(chosen.alias("__row"))
         .select(key, *[F.col(f"__row.{c}").alias(c) for c in others])

@@ -59,3 +59,12 @@ def test_rows_without_an_order_value_are_in_the_first_batch(spark):
     batches = [[r.id for r in b.collect()] for b in landing_batches(rows, "at")]
     assert sorted(i for b in batches for i in b) == list(range(10))
     assert {0, 3, 6, 9} <= set(batches[0])
+
+
+def test_deliveries_are_not_aggregated_before_the_shuffle(spark, tmp_path):
+    rows = [(i, "a", dt.datetime(2021, 1, day), "x") for i in range(50) for day in (1, 2)]
+    spark.createDataFrame(rows, "idwypo long, file_name string, file_time timestamp, kwota string").write.parquet(f"{tmp_path}/t")
+    latest = latest_delivery(spark.read.parquet(f"{tmp_path}/t"))
+    below = latest._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert len(below) == 2 and "Aggregate" not in below[1]
+    assert latest.count() == 50 and {r.file_time.day for r in latest.collect()} == {2}
