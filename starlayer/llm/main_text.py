@@ -23,7 +23,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -273,11 +273,18 @@ def main_text(pages: DataFrame, *, id: str = "page_id", url: str = "url", html:
     read = spark.read.parquet(folder)
 
     low = style_tree(read, min_pages=min_pages).where(F.col("importance") < threshold).select("host", "node", "mark")
-    held = read.select("row", "host", F.inline(F.array_distinct(F.transform("blocks", lambda b: F.struct(b["node"].alias("node"), b["mark"].alias("mark"))))))
+    # Only pages with open text need the tree.  The others, whose blocks all have a mark, aren't shuffled.
+    is_open = F.exists("blocks", lambda b: b["mark"] == OPEN)
+    judged, marked = read.where(is_open), read.where(~is_open)
+    held = judged.select("row", "host", F.inline(F.array_distinct(F.transform("blocks", lambda b: F.struct(b["node"].alias("node"), b["mark"].alias("mark"))))))
     removed = held.join(low, ["host", "node", "mark"]).groupBy("row").agg(F.collect_list("node").alias("removed"))  # at most the page's own nodes
     kept = F.filter("blocks", lambda b: ~F.array_contains(F.coalesce("removed", F.array().cast("array<bigint>")), b["node"]))
     kept = F.when(F.size(kept) > 0, kept).otherwise(F.filter("blocks", lambda b: b["mark"] != ASIDE))
-    texts = read.join(removed, "row", "left").select(F.col("id").alias(id), F.col("url").alias(url), F.array_join(kept["text"], " ").alias("text"))
+
+    def joined(rows: DataFrame, blocks: Column) -> DataFrame:
+        return rows.select(F.col("id").alias(id), F.col("url").alias(url), F.array_join(blocks["text"], " ").alias("text"))
+
+    texts = joined(judged.join(removed, "row", "left"), kept).unionByName(joined(marked, F.filter("blocks", lambda b: b["mark"] == ARTICLE)))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -75,3 +75,11 @@ def test_importance_follows_from_entropies(spark):
     content = 1 - (math.log(4, 4) + math.log(2, 4)) / 2
     assert (row.presentation, row.content) == (pytest.approx(presentation), pytest.approx(content))
     assert row.importance == pytest.approx((1 - 0.81) * presentation + 0.81 * content)
+
+
+def test_only_pages_with_open_text_are_joined_with_the_tree(spark):
+    pages = [(1, "http://a.pl/1", "<nav>Home</nav><article>Marked</article>"), (2, "http://a.pl/2", "<nav>Home</nav><p>Open"), (3, "http://a.pl/3", None)]
+    found = m.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {1: "Marked", 2: "Open", 3: ""}
+    joined = found._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[-1]
+    assert "exists(blocks" in joined
