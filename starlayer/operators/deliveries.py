@@ -54,8 +54,12 @@ def first_delivery(
 
 def distinct_items(items: DataFrame, rentals: DataFrame | None = None) -> DataFrame:
     """Distinct (idwypo, idnosnik) pairs with a carrier, optionally only those whose
-    rental occurs in ``rentals`` (a semi join, so re-deliveries never multiply)."""
-    pairs = items.select("idwypo", "idnosnik").where(F.col("idnosnik").isNotNull()).distinct()
+    rental occurs in ``rentals`` (a semi join, so re-deliveries never multiply).
+
+    Few items are repeated, so they are dealt out by rental first, over all of the session's
+    shuffle partitions: asked for by number, these aren't merged into few large ones."""
+    parts = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = items.select("idwypo", "idnosnik").where(F.col("idnosnik").isNotNull()).repartition(parts, "idwypo").distinct()
     if rentals is not None:
         pairs = pairs.join(rentals.select("idwypo"), "idwypo", "left_semi")
     return pairs

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starlayer.operators.deliveries import first_delivery, landing_batches, latest_delivery
+from starlayer.operators.deliveries import distinct_items, first_delivery, landing_batches, latest_delivery
 from starlayer.operators.ranking import global_rank, top_per_group
 
 
@@ -68,3 +68,10 @@ def test_deliveries_are_not_aggregated_before_the_shuffle(spark, tmp_path):
     below = latest._jdf.queryExecution().executedPlan().toString().split("Exchange")
     assert len(below) == 2 and "Aggregate" not in below[1]
     assert latest.count() == 50 and {r.file_time.day for r in latest.collect()} == {2}
+
+
+def test_distinct_items_are_spread_over_all_shuffle_partitions(spark):
+    items = spark.range(1000).selectExpr("id % 500 as idwypo", "if(id < 10, null, id % 2) as idnosnik")
+    pairs = distinct_items(items)
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(tuple(row) for row in pairs.collect()) == [(i, i % 2) for i in range(500)]
