@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starlayer.functions.parse import parse_amount
 from starlayer.functions.sketch import distinct_estimate
 from starlayer.operators.deliveries import distinct_items, film_of_items, latest_delivery
-from starlayer.plans.reports import copy_films, film_titles, items_per_film
+from starlayer.plans.reports import copy_films, film_titles, items_per_film, rental_tasks
 from starlayer.sources.exports import read_export
 
 # Quantiles reported for rental amounts.
@@ -23,12 +23,12 @@ AMOUNT_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 def approx_distinct_clients_by_title(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct clients per film title."""
     clients = (
-        latest_delivery(read_export(spark, folder, "etlwypo"), columns=["idklient"])
+        latest_delivery(read_export(spark, folder, "etlwypo"), columns=["idklient"], tasks=rental_tasks(spark, folder))
         .select("idwypo", "idklient")
         .where(F.col("idklient").isNotNull())
     )
     client_carriers = (
-        distinct_items(read_export(spark, folder, "etlwypo_nos"))
+        distinct_items(read_export(spark, folder, "etlwypo_nos"), tasks=rental_tasks(spark, folder))
         .join(clients, "idwypo")
         .select("idklient", "idnosnik")
         .distinct()
@@ -47,7 +47,7 @@ def approx_distinct_clients_by_title(spark: SparkSession, folder: str, lg_k: int
 
 def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Quantiles of the current rental amounts; rank error at most ``1/accuracy`` of n."""
-    amounts = latest_delivery(read_export(spark, folder, "etlwypo"), columns=["kwota"]).select(
+    amounts = latest_delivery(read_export(spark, folder, "etlwypo"), columns=["kwota"], tasks=rental_tasks(spark, folder)).select(
         parse_amount(F.col("kwota")).cast("double").alias("amount")
     )
     ps = list(AMOUNT_QUANTILES)
@@ -70,7 +70,7 @@ def approx_heavy_hitter_titles(spark: SparkSession, folder: str, k: int = 20, tr
     didn't propose can have follows from the sketch's error.  If that reaches the last
     title reported, as with very many titles of similar size, all titles are counted.
     """
-    items = distinct_items(read_export(spark, folder, "etlwypo_nos"), read_export(spark, folder, "etlwypo"))
+    items = distinct_items(read_export(spark, folder, "etlwypo_nos"), read_export(spark, folder, "etlwypo"), tasks=rental_tasks(spark, folder))
     copies = copy_films(spark, folder)
     titles = film_titles(spark, folder)
     rented = film_of_items(items, copies).join(titles, "idfilm")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starlayer.functions.parse import parse_amount, parse_date
 from starlayer.operators.deliveries import distinct_items, latest_delivery
 from starlayer.operators.ranking import global_rank
+from starlayer.plans.reports import rental_tasks
 from starlayer.session import ensure_checkpoint_dir
 from starlayer.sources.exports import read_export
 
@@ -33,7 +34,7 @@ def client_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     equal values have equal scores.
     """
     ensure_checkpoint_dir(spark)
-    rentals = latest_delivery(read_export(spark, folder, "etlwypo"), columns=("idklient", "dataw", "kwota"))
+    rentals = latest_delivery(read_export(spark, folder, "etlwypo"), columns=("idklient", "dataw", "kwota"), tasks=rental_tasks(spark, folder))
     rentals = rentals.withColumn("day", parse_date(F.col("dataw"))).where("idklient is not null and day is not null")
     clients = rentals.groupBy(F.col("idklient").alias("client_id")).agg(
         F.max("day").alias("last"),
@@ -65,10 +66,10 @@ def film_peak_demand(spark: SparkSession, folder: str) -> DataFrame:
     returned before they began, are left out; open loans are still running.
     """
     start, end = parse_date(F.col("dataw")), parse_date(F.col("dataz"))
-    rentals = latest_delivery(read_export(spark, folder, "etlwypo"), columns=("dataw", "dataz"))
+    rentals = latest_delivery(read_export(spark, folder, "etlwypo"), columns=("dataw", "dataz"), tasks=rental_tasks(spark, folder))
     rentals = rentals.select("idwypo", start.alias("start"), end.alias("end"), F.col("dataz").isNull().alias("open"))
     rentals = rentals.where("start is not null and (open or end >= start)")
-    loans = distinct_items(read_export(spark, folder, "etlwypo_nos")).join(rentals, "idwypo")
+    loans = distinct_items(read_export(spark, folder, "etlwypo_nos"), tasks=rental_tasks(spark, folder)).join(rentals, "idwypo")
     # No loan begins after the last day on record, so an open loan needs no end to find the peak.
     changes = F.array(
         F.struct(F.col("start").alias("day"), F.lit(1).alias("step")),
@@ -94,10 +95,10 @@ def revenue_by_film(spark: SparkSession, folder: str) -> DataFrame:
     items with the smallest carrier ids.  What belongs to no known film is in
     the row without a film, so the revenue adds up to that of all rentals.
     """
-    rentals = latest_delivery(read_export(spark, folder, "etlwypo"), columns=("kwota",))
+    rentals = latest_delivery(read_export(spark, folder, "etlwypo"), columns=("kwota",), tasks=rental_tasks(spark, folder))
     cents = (F.coalesce(parse_amount(F.col("kwota")), F.lit(0).cast("decimal(18,2)")) * 100).cast("long")
     of_rental = Window.partitionBy("idwypo")
-    items = distinct_items(read_export(spark, folder, "etlwypo_nos")).select(
+    items = distinct_items(read_export(spark, folder, "etlwypo_nos"), tasks=rental_tasks(spark, folder)).select(
         "idwypo",
         "idnosnik",
         F.count(F.lit(1)).over(of_rental).alias("n"),

@@ -5,7 +5,9 @@ from importlib import resources
 
 import pytest
 
+from starlayer.operators import deliveries
 from starlayer.plans import gold, reports
+from starlayer.sources.exports import read_export
 from tests.conftest import assert_same_rows, duck, rows_of
 
 REPORTS = {
@@ -42,3 +44,12 @@ def sql(name: str) -> str:
 def test_report_matches_sql(spark, sample_dir, odd_dir, name):
     for folder in (sample_dir, odd_dir):
         assert_same_rows(rows_of(REPORTS[name](spark, folder)), duck(sql(name), folder))
+
+
+def test_reports_deal_rentals_out_to_more_tasks_for_more_rows(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(deliveries, "ROWS_PER_TASK", 40)
+    per_items = -(-read_export(spark, odd_dir, "etlwypo_nos").count() // 40)
+    for name, tasks in (("rentals_by_month", per_items), ("repeat_rentals", per_items)):
+        report = REPORTS[name](spark, odd_dir)
+        assert tasks > 4 and f", {tasks}), REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(rows_of(report), duck(sql(name), odd_dir))
