@@ -345,7 +345,7 @@ def rentals_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     delivered = with_branch.groupBy("branch").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("file_name").alias("files")
     )
-    current = latest_delivery(with_branch.select("idwypo", "file_time", "file_name", "branch"))
+    current = latest_delivery(with_branch.select("idwypo", "file_time", "file_name", "branch"), tasks=tasks_for(rows))
     held = current.groupBy("branch").agg(F.count(F.lit(1)).alias("rentals"))
     return (
         delivered.join(held, delivered["branch"].eqNullSafe(held["branch"]), "left")

@@ -48,8 +48,8 @@ def test_report_matches_sql(spark, sample_dir, odd_dir, name):
 
 def test_reports_deal_rentals_out_to_more_tasks_for_more_rows(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(deliveries, "ROWS_PER_TASK", 40)
-    per_items = -(-read_export(spark, odd_dir, "etlwypo_nos").count() // 40)
-    for name, tasks in (("rentals_by_month", per_items), ("repeat_rentals", per_items)):
+    per_items, per_rentals = (-(-read_export(spark, odd_dir, t).count() // 40) for t in ("etlwypo_nos", "etlwypo"))
+    for name, tasks in (("rentals_by_month", per_items), ("repeat_rentals", per_items), ("rentals_by_branch", per_rentals)):
         report = REPORTS[name](spark, odd_dir)
         assert tasks > 4 and f", {tasks}), REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
         assert_same_rows(rows_of(report), duck(sql(name), odd_dir))
