@@ -5,7 +5,9 @@ from importlib import resources
 import pytest
 from pyspark.sql import functions as F
 
+from starlayer.operators import deliveries
 from starlayer.plans import approx, quality, reports
+from starlayer.sources.exports import read_export
 from tests.conftest import assert_same_rows, duck, rows_of
 
 CHECKS = {
@@ -95,3 +97,15 @@ def test_heavy_hitters_are_the_top_titles(spark, odd_dir):
 def test_heavy_hitters_of_a_sketch_that_is_too_small_are_counted_exactly(spark, odd_dir):
     exact = rows_of(approx.approx_heavy_hitter_titles(spark, odd_dir, k=2))
     assert rows_of(approx.approx_heavy_hitter_titles(spark, odd_dir, k=2, tracked=20)) == exact
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [("rental_items_orphans", "etlwypo_nos")],
+)
+def test_key_checks_use_more_tasks_for_more_rows(spark, odd_dir, monkeypatch, name, table):
+    monkeypatch.setattr(deliveries, "ROWS_PER_TASK", 40)
+    tasks = -(-read_export(spark, odd_dir, table).count() // 40)
+    checked = CHECKS[name](spark, odd_dir)
+    assert tasks > 4 and f", {tasks}), REPARTITION_BY_NUM" in checked._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows_of(checked), duck(sql(name), odd_dir))
