@@ -101,7 +101,7 @@ def test_heavy_hitters_of_a_sketch_that_is_too_small_are_counted_exactly(spark,
 
 @pytest.mark.parametrize(
     "name, table",
-    [("key_duplicate_report", "etlwypo"), ("rental_items_orphans", "etlwypo_nos")],
+    [("key_duplicate_report", "etlwypo"), ("referential_integrity_report", "etlwypo_nos"), ("rental_items_orphans", "etlwypo_nos")],
 )
 def test_key_checks_use_more_tasks_for_more_rows(spark, odd_dir, monkeypatch, name, table):
     monkeypatch.setattr(deliveries, "ROWS_PER_TASK", 40)
