@@ -109,3 +109,11 @@ def test_key_checks_use_more_tasks_for_more_rows(spark, odd_dir, monkeypatch, na
     checked = CHECKS[name](spark, odd_dir)
     assert tasks > 4 and f", {tasks}), REPARTITION_BY_NUM" in checked._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(rows_of(checked), duck(sql(name), odd_dir))
+
+
+def test_reasons_are_summarized_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "ROWS_PER_TASK", 40)
+    tagged = spark.range(400).selectExpr("id % 200 as idwypo", "'a.csv' as file_name", "if(id < 10, 'no_client', null) as reason")
+    summary = quality.summarize_reasons(tagged)
+    assert summary.rdd.getNumPartitions() == 10
+    assert sorted(map(tuple, summary.collect())) == [(i, "a.csv", 2, "no_client" if i < 10 else None) for i in range(200)]
