@@ -219,3 +219,12 @@ def test_error_paths(spark):
     movies = frame(spark, ["movie_id", "title"], [("10", "t")])
     with pytest.raises(ValueError, match="movies_title"):
         denormalize("copies", copies, {"movies": movies}, EDGES)
+
+
+def test_rows_dealt_out_by_a_join_key_give_the_same_result(spark):
+    items = frame(spark, ["rental_id", "carrier_id"], [("1", "a"), ("1", "a"), ("1", "b"), ("2", None), (None, "a"), ("3", "c")])
+    rentals = frame(spark, ["rental_id", "client_id"], [("1", "8"), ("1", "9"), ("2", None), (None, "7")])
+    edges = Relationships([Relationship("items", "rentals", "rental_id")])
+    dealt = denormalize("items", items, {"rentals": rentals}, edges, deal_by=("rental_id", 7))
+    assert dealt._jdf.queryExecution().executedPlan().toString().count(", 7), REPARTITION_BY_NUM") == 2
+    assert_same_rows(rows_of(dealt), rows_of(denormalize("items", items, {"rentals": rentals}, edges)))
