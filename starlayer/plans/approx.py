@@ -21,22 +21,20 @@ AMOUNT_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
 def approx_distinct_clients_by_title(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct clients per film title."""
+    """Estimated distinct clients per film title.
+
+    A sketch counts a client once, however often it gets the client, so repeated rentals
+    aren't dropped before it."""
     clients = (
         latest_delivery(read_export(spark, folder, "etlwypo"), columns=["idklient"], tasks=rental_tasks(spark, folder))
         .select("idwypo", "idklient")
         .where(F.col("idklient").isNotNull())
     )
-    client_carriers = (
+    client_films = (
         distinct_items(read_export(spark, folder, "etlwypo_nos"), tasks=rental_tasks(spark, folder))
         .join(clients, "idwypo")
-        .select("idklient", "idnosnik")
-        .distinct()
-    )
-    client_films = (
-        client_carriers.join(copy_films(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
+        .join(copy_films(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
         .select("idklient", "idfilm")
-        .distinct()
     )
     return (
         client_films.join(film_titles(spark, folder), "idfilm")

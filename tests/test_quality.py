@@ -117,3 +117,8 @@ def test_reasons_are_summarized_in_more_tasks_for_more_rows(spark, monkeypatch):
     summary = quality.summarize_reasons(tagged)
     assert summary.rdd.getNumPartitions() == 10
     assert sorted(map(tuple, summary.collect())) == [(i, "a.csv", 2, "no_client" if i < 10 else None) for i in range(200)]
+
+
+def test_repeated_rentals_go_to_the_sketch_of_clients_as_they_are(spark, odd_dir):
+    estimate = approx.approx_distinct_clients_by_title(spark, odd_dir)
+    assert "Aggregate(keys=[idklient#" not in estimate._jdf.queryExecution().executedPlan().toString()
