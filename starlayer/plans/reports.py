@@ -181,17 +181,17 @@ def rental_duration_by_title(spark: SparkSession, folder: str) -> DataFrame:
     current = _current(spark, folder, "dataw", "dataz")
     out_day, back_day = parse_date(F.col("dataw")), parse_date(F.col("dataz"))
     valid = current.select("idwypo", F.datediff(back_day, out_day).alias("days")).where(F.col("days") >= 0)
-    rental_films = (
+    # A rental's days go along with its items, so that rentals are read and joined once.
+    rental_titles = (
         _items(spark, folder, rental_present=False)
-        .join(valid.select("idwypo"), "idwypo", "left_semi")
+        .join(valid, "idwypo")
         .join(copy_films(spark, folder).where(F.col("idfilm").isNotNull()), "idnosnik")
-        .select("idwypo", "idfilm")
+        .join(film_titles(spark, folder), "idfilm")
+        .select("idwypo", "title", "days")
         .distinct()
     )
-    rental_titles = rental_films.join(film_titles(spark, folder), "idfilm").select("idwypo", "title").distinct()
     return (
-        rental_titles.join(valid, "idwypo")
-        .groupBy("title")
+        rental_titles.groupBy("title")
         .agg(F.count(F.lit(1)).alias("rentals"), F.avg("days").cast("double").alias("avg_days"))
     )
 

@@ -53,3 +53,8 @@ def test_reports_deal_rentals_out_to_more_tasks_for_more_rows(spark, odd_dir, mo
         report = REPORTS[name](spark, odd_dir)
         assert tasks > 4 and f", {tasks}), REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
         assert_same_rows(rows_of(report), duck(sql(name), odd_dir))
+
+
+def test_rental_durations_read_and_join_the_rentals_once(spark, odd_dir):
+    report = reports.rental_duration_by_title(spark, odd_dir)
+    assert report._jdf.queryExecution().executedPlan().toString().count("dataw:string,dataz:string") == 1
